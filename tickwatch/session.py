@@ -19,10 +19,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickwatch") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "tickwatch",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,17 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster that setting names durable shared storage, which is where
     state tables, stream checkpoints and cut lineage belong. When it is unset
     (a local run or a test) a fresh folder under the system temp directory is
-    chosen and recorded in the session so that later calls agree.
+    chosen and recorded as the context's checkpoint folder so that later
+    calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="tickwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwatch-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
