@@ -41,15 +41,21 @@ def batch_intervals(offsets: DataFrame) -> DataFrame:
     ).where(F.col("end_offset") > F.col("start_offset"))
 
 
-def bucket_width(intervals: DataFrame) -> int:
-    """Offset bucket width for the range join: the mean interval length (at least 1).
+def bucket_width(offsets: DataFrame) -> int:
+    """Offset bucket width for the range join: about the mean number of offsets a batch reads per partition.
 
     With buckets about as wide as an interval, each bucket overlaps two or
     three intervals and each interval spans two or three buckets, so the
-    join neither multiplies records nor explodes intervals. Only this one
-    number reaches the driver.
+    join neither multiplies records nor explodes intervals. The width only
+    tunes the join; any width gives the same result. One aggregate over the
+    offset log, and only this one number reaches the driver.
     """
-    row = intervals.agg(F.avg(F.col("end_offset") - F.col("start_offset")).alias("w")).collect()[0]
+    row = (
+        offsets.groupBy("topic", "partition")
+        .agg(F.max("end_offset").alias("span"), F.count(F.lit(1)).alias("reads"))
+        .agg((F.sum("span") / F.sum("reads")).alias("w"))
+        .collect()[0]
+    )
     return max(1, int(row["w"] or 1))
 
 
@@ -57,7 +63,7 @@ def assign_batches(records: DataFrame, offsets: DataFrame, width: int | None = N
     """Add ``batch_id`` to each record (``topic, partition, offset``); records past the last commit are dropped."""
     iv = batch_intervals(offsets)
     if width is None:
-        width = bucket_width(iv)
+        width = bucket_width(offsets)
     w = F.lit(width)
     spans = iv.select(
         *PARTITION_KEY,

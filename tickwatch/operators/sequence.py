@@ -60,15 +60,19 @@ def with_previous(
     part = key + ["_bucket"]
     b = b.repartition(*part)
 
-    tail = F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
+    # The tail keeps every column, so both uses of the shuffled rows need the
+    # same columns and Spark reuses one exchange instead of computing the
+    # input twice.
+    rest = [c for c in b.columns if c not in part]
+    tail = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
     tails = b.groupBy(*part).agg(tail.alias("_tail"))
     wk = Window.partitionBy(*key).orderBy("_bucket")
-    carried = tails.select(*part, F.lag("_tail").over(wk).alias("_carry"))
+    carried = tails.select(*part, F.lag(F.struct(*[F.col("_tail")[c].alias(c) for c in carry])).over(wk).alias("_carry"))
 
-    joined = b.join(carried, on=part, how="left")
+    joined = _attach(b, carried, part)
     wb = Window.partitionBy(*part).orderBy(*order)
     first_in_bucket = F.row_number().over(wb) == 1
-    cols = [F.col(c) for c in joined.columns if c not in ("_carry", "_bucket")]
+    cols = [F.col(c) for c in b.columns if c != "_bucket"]
     prev = [
         F.when(first_in_bucket, F.col("_carry")[c]).otherwise(F.lag(c).over(wb)).alias(prefix + c)
         for c in carry
@@ -76,6 +80,18 @@ def with_previous(
     return joined.select(*cols, *prev)
 
 
+def _attach(rows: DataFrame, per_bucket: DataFrame, part: list[str]) -> DataFrame:
+    """Left-join one row per (key, bucket) onto the rows, keys compared null-safely.
+
+    A null-safe condition keeps Spark from inferring a not-null filter on one
+    side only, so both uses of the shuffled rows stay identical and share one
+    exchange.
+    """
+    renamed = per_bucket.select(*[F.col(c).alias("_k_" + c) for c in part], *[c for c in per_bucket.columns if c not in part])
+    cond = [rows[c].eqNullSafe(renamed["_k_" + c]) for c in part]
+    return rows.join(renamed, on=cond, how="left").drop(*["_k_" + c for c in part])
+
+
 def change_ratio(current: Column, previous: Column) -> Column:
     """(current - previous) / previous in double arithmetic; null without a previous value or for 0."""
     return F.try_divide(current.cast("double") - previous.cast("double"), previous.cast("double"))
@@ -108,10 +124,13 @@ def running_max(
     key = list(key)
     part = key + ["_bucket"]
     b = df.withColumn("_bucket", bucket).repartition(*part)
-    per_bucket = b.groupBy(*part).agg(F.max(value).alias("_bmax"))
+    rest = [c for c in b.columns if c not in part]
+    per_bucket = b.groupBy(*part).agg(
+        F.max(value).alias("_bmax"), F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_unused")
+    ).drop("_unused")
     before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*part, F.max("_bmax").over(before).alias("_carry"))
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = b.join(carried, on=part, how="left")
-    cols = [F.col(c) for c in joined.columns if c not in ("_carry", "_bucket")]
+    joined = _attach(b, carried, part)
+    cols = [F.col(c) for c in b.columns if c != "_bucket"]
     return joined.select(*cols, F.greatest(F.max(value).over(inside), F.col("_carry")).alias(out))

@@ -36,13 +36,21 @@ def decode_log(log: DataFrame, keep: str = "all") -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record ``(topic, partition, offset)``; copies of a record are identical."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record ``(topic, partition, offset)``.
+
+    Copies of a record are identical rows and decode identically, so a plain
+    ``distinct`` removes them: a hash aggregate on the row itself that drops
+    copies in every task before the shuffle, however many there are.
+    """
+    return df.distinct()
+
+
+TICK_COLUMNS = ["topic", "partition", "offset", "sent_at", "symbol", "price", "raw_timestamp", "event_time"]
 
 
 def valid_ticks(log: DataFrame) -> DataFrame:
-    """Valid ticks of a message log."""
-    return decode_log(log, keep="valid")
+    """Valid ticks of a message log: ``topic, partition, offset, sent_at, symbol, price, raw_timestamp, event_time``."""
+    return decode_log(log, keep="valid").select(*TICK_COLUMNS)
 
 
 def timed_ticks(log: DataFrame) -> DataFrame:
