@@ -38,14 +38,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Accepted timestamp text: date, 'T' or space, time, optional 1-6 digit fraction, optional Z.
 ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
 
-_NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-
-
-def payload_text(value: Column) -> Column:
-    """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
-
-
 def parse_object(text: Column) -> Column:
     """The leading JSON object of ``text`` as MAP<STRING, VARIANT>; null if there is none."""
     variant = F.from_json(text, "variant", STRICT_JSON)
@@ -57,27 +49,10 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_number(v: Column) -> Column:
-    return variant_type(v).rlike(_NUMBER_TYPE)
-
-
-def is_json_string(v: Column) -> Column:
-    return variant_type(v) == F.lit("STRING")
-
-
 def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def number_or_decimal_text(v: Column) -> Column:
-    """A JSON number, or a JSON string holding a plain decimal number, as a double."""
-    as_text = variant_text(v)
-    return (
-        F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
-        .when(is_json_string(v) & as_text.rlike(DECIMAL_TEXT), as_text.try_cast("double"))
-    )
-
-
 def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 

@@ -31,6 +31,20 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def _split_null_keys(shuffled: DataFrame, part: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with every key and the bucket set, and the rest (compared with nothing).
+
+    Both halves read the same shuffle output. Filtering the keyed half
+    explicitly also keeps Spark from inferring a not-null filter on one side
+    of the join only, so both uses of the shuffled rows stay identical and
+    share one exchange.
+    """
+    keyed = F.lit(True)
+    for c in part:
+        keyed = keyed & F.col(c).isNotNull()
+    return shuffled.where(keyed), shuffled.where(~keyed)
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -43,8 +57,8 @@ def with_previous(
 
     ``order`` must be a total order within a key. ``bucket`` splits a key into
     ordered slices as described in the module docstring; pass ``None`` for a
-    plain per-key window when the input is already small per key (for
-    example one row per key and window).
+    plain per-key window when the input is already small per key. Rows whose
+    key or bucket is null have no previous row.
     """
     key = list(key)
     order = list(order)
@@ -56,55 +70,31 @@ def with_previous(
             out = out.withColumn(prefix + c, F.lag(c).over(w))
         return out
 
-    b = df.withColumn("_bucket", bucket)
     part = key + ["_bucket"]
-    b = b.repartition(*part)
+    shuffled = df.withColumn("_bucket", bucket).repartition(*part)
+    b, unkeyed = _split_null_keys(shuffled, part)
 
-    # The tail keeps every column, so both uses of the shuffled rows need the
-    # same columns and Spark reuses one exchange instead of computing the
-    # input twice.
+    # The tail keeps every column, so this aggregate and the main path need
+    # the same columns of the shuffled rows and Spark reuses one exchange for
+    # both instead of computing the input twice.
     rest = [c for c in b.columns if c not in part]
     tail = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
     tails = b.groupBy(*part).agg(tail.alias("_tail"))
     wk = Window.partitionBy(*key).orderBy("_bucket")
-    carried = tails.select(*part, F.lag(F.struct(*[F.col("_tail")[c].alias(c) for c in carry])).over(wk).alias("_carry"))
+    carried_struct = F.struct(*[F.col("_tail")[c].alias(c) for c in carry])
+    carried = tails.select(*part, F.lag(carried_struct).over(wk).alias("_carry"))
 
-    joined = _attach(b, carried, part)
+    joined = b.join(carried, on=part, how="left")
     wb = Window.partitionBy(*part).orderBy(*order)
     first_in_bucket = F.row_number().over(wb) == 1
-    cols = [F.col(c) for c in b.columns if c != "_bucket"]
+    cols = [F.col(c) for c in df.columns]
     prev = [
         F.when(first_in_bucket, F.col("_carry")[c]).otherwise(F.lag(c).over(wb)).alias(prefix + c)
         for c in carry
     ]
-    return joined.select(*cols, *prev)
-
-
-def _attach(rows: DataFrame, per_bucket: DataFrame, part: list[str]) -> DataFrame:
-    """Left-join one row per (key, bucket) onto the rows, keys compared null-safely.
-
-    A null-safe condition keeps Spark from inferring a not-null filter on one
-    side only, so both uses of the shuffled rows stay identical and share one
-    exchange.
-    """
-    renamed = per_bucket.select(*[F.col(c).alias("_k_" + c) for c in part], *[c for c in per_bucket.columns if c not in part])
-    cond = [rows[c].eqNullSafe(renamed["_k_" + c]) for c in part]
-    return rows.join(renamed, on=cond, how="left").drop(*["_k_" + c for c in part])
-
-
-def change_ratio(current: Column, previous: Column) -> Column:
-    """(current - previous) / previous in double arithmetic; null without a previous value or for 0."""
-    return F.try_divide(current.cast("double") - previous.cast("double"), previous.cast("double"))
-
-
-def is_move(current: Column, previous: Column, threshold: float) -> Column:
-    """True when the relative change reaches ``threshold`` in either direction (inclusive)."""
-    return F.coalesce(F.abs(change_ratio(current, previous)) >= F.lit(float(threshold)), F.lit(False))
-
-
-def change_percent(current: Column, previous: Column) -> Column:
-    """Signed change in percent, unrounded: the ratio times 100, after the division."""
-    return change_ratio(current, previous) * F.lit(100.0)
+    types = dict(df.dtypes)
+    passed = unkeyed.select(*cols, *[F.lit(None).cast(types[c]).alias(prefix + c) for c in carry])
+    return joined.select(*cols, *prev).unionByName(passed)
 
 
 def running_max(
@@ -122,15 +112,34 @@ def running_max(
     small window over one row per bucket provides.
     """
     key = list(key)
+    order = list(order)
     part = key + ["_bucket"]
-    b = df.withColumn("_bucket", bucket).repartition(*part)
-    rest = [c for c in b.columns if c not in part]
-    per_bucket = b.groupBy(*part).agg(
-        F.max(value).alias("_bmax"), F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_unused")
-    ).drop("_unused")
+    shuffled = df.withColumn("_bucket", bucket).repartition(*part)
+    b, unkeyed = _split_null_keys(shuffled, part)
+    # The greatest row with ``value`` first orders by ``value``; keeping the
+    # whole row lets the main path and this aggregate share one exchange.
+    rest = [c for c in b.columns if c not in part and c != value]
+    per_bucket = b.groupBy(*part).agg(F.max(F.struct(F.col(value), *[F.col(c) for c in rest])).alias("_top"))
     before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, F.max("_bmax").over(before).alias("_carry"))
+    carried = per_bucket.select(*part, F.max(F.col("_top")[value]).over(before).alias("_carry"))
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = _attach(b, carried, part)
-    cols = [F.col(c) for c in b.columns if c != "_bucket"]
-    return joined.select(*cols, F.greatest(F.max(value).over(inside), F.col("_carry")).alias(out))
+    joined = b.join(carried, on=part, how="left")
+    cols = [F.col(c) for c in df.columns]
+    passed = unkeyed.select(*cols, F.col(value).alias(out))
+    running = F.greatest(F.max(value).over(inside), F.col("_carry"))
+    return joined.select(*cols, running.alias(out)).unionByName(passed)
+
+
+def change_ratio(current: Column, previous: Column) -> Column:
+    """(current - previous) / previous in double arithmetic; null without a previous value or for 0."""
+    return F.try_divide(current.cast("double") - previous.cast("double"), previous.cast("double"))
+
+
+def is_move(current: Column, previous: Column, threshold: float) -> Column:
+    """True when the relative change reaches ``threshold`` in either direction (inclusive)."""
+    return F.coalesce(F.abs(change_ratio(current, previous)) >= F.lit(float(threshold)), F.lit(False))
+
+
+def change_percent(current: Column, previous: Column) -> Column:
+    """Signed change in percent, unrounded: the ratio times 100, after the division."""
+    return change_ratio(current, previous) * F.lit(100.0)

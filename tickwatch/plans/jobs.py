@@ -18,10 +18,10 @@ from tickwatch.operators import ticks as T
 from tickwatch.operators.windows import running_window_alerts as running_alerts
 from tickwatch.plans import batches as PB
 from tickwatch.plans import windows as PW
-from tickwatch.plans.common import decoded_log, load_timed_ticks, tick_log
+from tickwatch.plans.common import decoded_log, load_timed_ticks
 from tickwatch.session import use_utc, work_folder
 from tickwatch.sources.messages import MESSAGE_LOG_SCHEMA
-from tickwatch.sources.state import KeyedTable, keep_latest
+from tickwatch.sources.state import KeyedTable
 
 POINT_TOPIC = "flink-alerts"
 BATCH_TOPIC = "spark-alerts"
