@@ -159,7 +159,19 @@ def symbol_state_snapshot(spark: SparkSession, data_dir: str, table_dir: str | N
     return table.read().select("symbol", "last_price", "last_event_time", "tick_count")
 
 
-def tick_alerts_for_day(spark: SparkSession, data_dir: str, day: str, state: KeyedTable, alerts_dir: str) -> DataFrame:
+def stage_ticks_by_day(spark: SparkSession, data_dir: str, stage_dir: str) -> None:
+    """Decode the log once into distinct timed ticks stored by UTC day of event time.
+
+    A day's run then reads only its own folder (partition pruning), however
+    late in the log its ticks arrived.
+    """
+    ticks = T.distinct_records(load_timed_ticks(spark, data_dir)).select(
+        "topic", "partition", "offset", "symbol", "price", "event_time", F.to_date("event_time").alias("day")
+    )
+    ticks.write.mode("overwrite").partitionBy("day").parquet(stage_dir)
+
+
+def tick_alerts_for_day(spark: SparkSession, stage_dir: str, day: str, state: KeyedTable, alerts_dir: str) -> DataFrame:
     """Per-tick alerts of one UTC day, with each symbol's baseline read from the state table.
 
     The stored last tick before the day is put in front of the day's ticks,
@@ -167,12 +179,10 @@ def tick_alerts_for_day(spark: SparkSession, data_dir: str, day: str, state: Key
     state takes each symbol's last tick of the day, and the day's alerts
     replace that day's partition of the alert folder.
     """
-    start = F.to_timestamp(F.lit(day))
-    ticks = load_timed_ticks(spark, data_dir)
-    day_ticks = ticks.where((F.col("event_time") >= start) & (F.col("event_time") < F.timestamp_add("DAY", F.lit(1), start)))
+    day_ticks = spark.read.parquet(stage_dir).where(F.col("day") == F.lit(day).cast("date")).drop("day")
     base = state.read()
     cols = ["topic", "partition", "offset", "symbol", "price", "event_time"]
-    rows = T.distinct_records(day_ticks).select(*cols, F.lit(True).alias("_today"))
+    rows = day_ticks.select(*cols, F.lit(True).alias("_today"))
     if base is not None:
         seeds = base.select(
             F.lit(None).cast("string").alias("topic"),
@@ -198,8 +208,9 @@ def daily_incremental_tick_alerts(
 ) -> DataFrame:
     """Run the per-tick detector one UTC day at a time, carrying baselines through a state table.
 
-    With ``day`` given, that day is processed against the stored state.
-    Without it, every day of the log is processed in date order and the
+    The log is decoded once into ticks stored by day (kept in ``work_dir``
+    for later days). With ``day`` given, that day is processed against the
+    stored state. Without it, every day is processed in date order and the
     accumulated alerts are returned, which equal the per-tick alerts of the
     whole log. Only the list of days reaches the driver.
     """
@@ -207,14 +218,14 @@ def daily_incremental_tick_alerts(
     root = work_dir or work_folder(spark, "daily-tick-alerts")
     state = KeyedTable(spark, f"{root}/state", key=["symbol"])
     alerts_dir = f"{root}/alerts"
+    stage_dir = f"{root}/ticks_by_day"
+    if state.version() is None:
+        stage_ticks_by_day(spark, data_dir, stage_dir)
     if day is not None:
-        return tick_alerts_for_day(spark, data_dir, day, state, alerts_dir)
-    days = [
-        r["d"].isoformat()
-        for r in load_timed_ticks(spark, data_dir).select(F.to_date("event_time").alias("d")).distinct().orderBy("d").collect()
-    ]
+        return tick_alerts_for_day(spark, stage_dir, day, state, alerts_dir)
+    days = [r["day"].isoformat() for r in spark.read.parquet(stage_dir).select("day").distinct().orderBy("day").collect()]
     for d in days:
-        tick_alerts_for_day(spark, data_dir, d, state, alerts_dir)
+        tick_alerts_for_day(spark, stage_dir, d, state, alerts_dir)
     return spark.read.parquet(alerts_dir).drop("day")
 
 
