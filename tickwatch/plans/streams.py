@@ -67,14 +67,19 @@ def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(averages.schema).parquet(f"{root}/windows")
 
 
-def stream_running_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running-window detector as a continuous job."""
-    root = work_folder(spark, "stream-running-window-alerts")
-    alerts = S.running_window_alerts_stream(_tick_stream(spark, data_dir))
+def run_running_window_alerts(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Run the running-window detector over a streaming log; alerts go below ``root``."""
+    S.prepare(spark)
+    alerts = S.running_window_alerts_stream(log)
     S.run_to_folder(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", "running_window_alerts")
     return S.read_sink(spark, f"{root}/alerts", S.RUNNING_WINDOW_ALERT_SCHEMA)
 
 
+def stream_running_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running-window detector as a continuous job."""
+    return run_running_window_alerts(spark, _tick_stream(spark, data_dir), work_folder(spark, "stream-running-window-alerts"))
+
+
 def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the tick log continuously, routing valid ticks and quarantined records to two tables.
 
@@ -130,22 +135,29 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str, delay_seconds: float = 2.0) -> DataFrame:
-    """Ticks that a window job with a ``delay_seconds`` watermark drops as late, reported as they arrive.
+    """Ticks that a window job with a ``delay_seconds`` watermark drops as late, reported as they arrive."""
+    return run_late_ticks(spark, _tick_stream(spark, data_dir), work_folder(spark, "stream-late-ticks"), delay_seconds)
+
+
+def run_late_ticks(spark: SparkSession, log: DataFrame, root: str, delay_seconds: float = 2.0) -> DataFrame:
+    """Report late ticks of a streaming log, one micro-batch at a time.
 
     The watermark in force for a micro-batch is the greatest event time of
     earlier batches minus the delay; that single number is kept in a small
     table keyed by batch id, so a replayed batch sees the same watermark.
     """
-    root = work_folder(spark, "stream-late-ticks")
-    ticks = S.stream_ticks(_tick_stream(spark, data_dir)).where(F.col("event_time").isNotNull())
-    marks = KeyedTable(spark, f"{root}/max_event_time", key=["batch_id"])
+    S.prepare(spark)
+    ticks = S.stream_ticks(log).where(F.col("event_time").isNotNull())
+    marks_dir = f"{root}/max_event_time"
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        stored = marks.read()
+        batch.persist()
         before = None
-        if stored is not None:
-            row = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time").alias("m")).collect()[0]
-            before = row["m"]
+        try:
+            earlier = spark.read.parquet(marks_dir).where(F.col("batch") < batch_id)
+            before = earlier.agg(F.max("max_event_time").alias("m")).collect()[0]["m"]
+        except Exception:
+            before = None
         if before is not None:
             wm = F.lit(before) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(delay_seconds)))
             late = batch.where(F.col("event_time") <= wm).select(
@@ -158,8 +170,9 @@ def stream_late_ticks(spark: SparkSession, data_dir: str, delay_seconds: float =
                 (F.unix_micros(wm) - F.unix_micros("event_time")).alias("lateness_us"),
             )
             late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-        top = batch.agg(F.max("event_time").alias("max_event_time")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        marks.merge(top.where(F.col("max_event_time").isNotNull()))
+        top = batch.agg(F.max("event_time").alias("max_event_time"))
+        top.where(F.col("max_event_time").isNotNull()).write.mode("overwrite").parquet(f"{marks_dir}/batch={batch_id}")
+        batch.unpersist()
 
     S.run_foreach_batch(ticks, report, f"{root}/checkpoints/late", "late_ticks")
     schema = "partition int, offset bigint, symbol string, batch_id bigint, event_time timestamp, watermark timestamp, lateness_us bigint"
