@@ -121,3 +121,12 @@ def test_repartitioning_changes_nothing(spark, sf001):
     base = {tuple(r) for r in tick_alerts(tick_changes(timed_ticks(log))).collect()}
     shuffled = {tuple(r) for r in tick_alerts(tick_changes(timed_ticks(log.repartition(13)))).collect()}
     assert base == shuffled
+
+
+def test_detectors_side_by_side(spark, four_answers):
+    from tickwatch.plans import compare
+
+    rows = {r["symbol"]: tuple(r)[1:] for r in compare.detector_comparison(spark, four_answers).collect()}
+    assert rows == {"AAA": (6, 4, 2, 1, 2), "BBB": (1, 0, 0, 0, 0)}
+    overlap = {r["offset"]: (r["batch_id"], r["in_batch_alerts"], r["in_window_alerts"]) for r in compare.detector_overlap(spark, four_answers).collect()}
+    assert overlap == {1: (1, False, False), 2: (1, False, False), 3: (2, True, False), 5: (4, True, True)}
