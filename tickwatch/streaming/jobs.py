@@ -150,3 +150,33 @@ def dropped_by_watermark(q: StreamingQuery) -> int:
         for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
             total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
+
+
+def start_live(
+    df: DataFrame,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    processing_time: str = "500 milliseconds",
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start a long-running query that polls for new input every ``processing_time``.
+
+    ``fmt`` is any streaming sink: ``parquet`` or ``json`` folders (give
+    ``path``), ``kafka`` (give ``kafka.bootstrap.servers`` and ``topic``; the
+    frame needs a ``value`` and optionally a ``key`` column) or ``console``.
+    The checkpoint holds the read position and any state, so a restarted query
+    resumes after the last delivered row.
+    """
+    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=processing_time).start()
+
+
+def alert_messages_for_kafka(alerts: DataFrame, value_col: str = "value", key_col: str | None = None) -> DataFrame:
+    """Alerts as unkeyed (or keyed) Kafka records: ``key``/``value`` as text."""
+    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+    return alerts.select(key.alias("key"), F.col(value_col).cast("string").alias("value"))
