@@ -6,8 +6,8 @@ the data. :func:`with_previous` gives the same answer while splitting each key
 into ordered buckets (for example one minute of event time):
 
 1. rows are hash-partitioned by ``(key, bucket)`` - the only full shuffle;
-2. the last row of every ``(key, bucket)`` is found by an aggregate that
-   reads that same shuffle output, so the input is computed once;
+2. the last row of every ``(key, bucket)`` is found by a two-phase
+   aggregate, which sends one partial row per task and bucket;
 3. a small window over those bucket tails (one row per non-empty bucket)
    hands each bucket the last row of the key's preceding non-empty bucket;
 4. that tail is joined back on ``(key, bucket)``, which keeps the existing
@@ -34,10 +34,8 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 def _split_null_keys(shuffled: DataFrame, part: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows with every key and the bucket set, and the rest (compared with nothing).
 
-    Both halves read the same shuffle output. Filtering the keyed half
-    explicitly also keeps Spark from inferring a not-null filter on one side
-    of the join only, so both uses of the shuffled rows stay identical and
-    share one exchange.
+    Both halves read the same input; rows with a null key are passed through
+    unchanged instead of being lost in the join.
     """
     keyed = F.lit(True)
     for c in part:
@@ -71,18 +69,18 @@ def with_previous(
         return out
 
     part = key + ["_bucket"]
-    shuffled = df.withColumn("_bucket", bucket).repartition(*part)
-    b, unkeyed = _split_null_keys(shuffled, part)
-
-    # The tail keeps every column, so this aggregate and the main path need
-    # the same columns of the shuffled rows and Spark reuses one exchange for
-    # both instead of computing the input twice.
-    rest = [c for c in b.columns if c not in part]
-    tail = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    tails = b.groupBy(*part).agg(tail.alias("_tail"))
+    bucketed = df.withColumn("_bucket", bucket)
+    b, unkeyed = _split_null_keys(bucketed.repartition(*part), part)
+
+    # Bucket tails come from a two-phase aggregate of the narrow carry columns,
+    # so each task sends one row per (key, bucket) to that shuffle. When the
+    # input itself ends in a shuffle (such as a de-duplication), both uses read
+    # its output and the input is computed once.
+    keyed_rows, _ = _split_null_keys(bucketed, part)
+    tail = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
+    tails = keyed_rows.groupBy(*part).agg(tail.alias("_tail"))
     wk = Window.partitionBy(*key).orderBy("_bucket")
-    carried_struct = F.struct(*[F.col("_tail")[c].alias(c) for c in carry])
-    carried = tails.select(*part, F.lag(carried_struct).over(wk).alias("_carry"))
+    carried = tails.select(*part, F.lag("_tail").over(wk).alias("_carry"))
 
     joined = b.join(carried, on=part, how="left")
     wb = Window.partitionBy(*part).orderBy(*order)
@@ -114,14 +112,12 @@ def running_max(
     key = list(key)
     order = list(order)
     part = key + ["_bucket"]
-    shuffled = df.withColumn("_bucket", bucket).repartition(*part)
-    b, unkeyed = _split_null_keys(shuffled, part)
-    # The greatest row with ``value`` first orders by ``value``; keeping the
-    # whole row lets the main path and this aggregate share one exchange.
-    rest = [c for c in b.columns if c not in part and c != value]
-    per_bucket = b.groupBy(*part).agg(F.max(F.struct(F.col(value), *[F.col(c) for c in rest])).alias("_top"))
+    bucketed = df.withColumn("_bucket", bucket)
+    b, unkeyed = _split_null_keys(bucketed.repartition(*part), part)
+    keyed_rows, _ = _split_null_keys(bucketed, part)
+    per_bucket = keyed_rows.groupBy(*part).agg(F.max(value).alias("_top"))
     before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, F.max(F.col("_top")[value]).over(before).alias("_carry"))
+    carried = per_bucket.select(*part, F.max("_top").over(before).alias("_carry"))
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = b.join(carried, on=part, how="left")
     cols = [F.col(c) for c in df.columns]
