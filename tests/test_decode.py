@@ -158,7 +158,9 @@ def brute_tick_alerts(path, threshold=0.05):
     return records, alerts
 
 
-def test_decode_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     path = f"{sf001}/tick_messages.parquet"
     records, _ = brute_tick_alerts(path)
     expected = {}
@@ -171,7 +173,9 @@ def test_decode_matches_brute_force(spark, sf001):
     assert rejected == {k: v for k, v in expected.items() if v is not None}
 
 
-def test_tick_alerts_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tick_alerts_match_brute_force(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     _, expected = brute_tick_alerts(f"{sf001}/tick_messages.parquet")
     got = {
         (r["partition"], r["offset"]): (r["symbol"], r["current_price"], r["previous_price"], r["change_percent"])
