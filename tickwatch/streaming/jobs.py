@@ -110,30 +110,51 @@ def running_window_alerts_stream(log: DataFrame, threshold: float = 0.05, durati
     )
 
 
-def run_to_folder(df: DataFrame, out_dir: str, checkpoint: str, name: str, fmt: str = "parquet") -> StreamingQuery:
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose stateful operators get ``state_partitions`` partitions.
+
+    The count is fixed when a query first starts and kept in its checkpoint.
+    By default it is the cluster's core count, so every core holds a share of
+    the keyed state; the session setting is restored once the query started.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_to_folder(
+    df: DataFrame, out_dir: str, checkpoint: str, name: str, fmt: str = "parquet", state_partitions: int | None = None
+) -> StreamingQuery:
     """Append a stream to a file sink until the available input is consumed."""
-    q = (
+    writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
-        .start()
     )
+    q = _start(writer, df.sparkSession, state_partitions)
     q.awaitTermination()
     return q
 
 
-def run_foreach_batch(df: DataFrame, fn, checkpoint: str, name: str, mode: str = "append") -> StreamingQuery:
-    q = (
+def run_foreach_batch(
+    df: DataFrame, fn, checkpoint: str, name: str, mode: str = "append", state_partitions: int | None = None
+) -> StreamingQuery:
+    writer = (
         df.writeStream.foreachBatch(fn)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
-        .start()
     )
+    q = _start(writer, df.sparkSession, state_partitions)
     q.awaitTermination()
     return q
 
@@ -173,7 +194,7 @@ def start_live(
         writer = writer.option(k, v)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(processingTime=processing_time).start()
+    return _start(writer.trigger(processingTime=processing_time), df.sparkSession, None)
 
 
 def alert_messages_for_kafka(alerts: DataFrame, value_col: str = "value", key_col: str | None = None) -> DataFrame:
