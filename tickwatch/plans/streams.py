@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickwatch.plans.common import ALERT_LOG, ALERT_TOPICS, TICK_LOG
 from tickwatch.plans.feed import ENVELOPE_COLUMNS, envelopes_of
 from tickwatch.session import work_folder
-from tickwatch.sources.state import KeyedTable
 from tickwatch.sources.tables import read_stream_table, read_table
 from tickwatch.streaming import jobs as S
 
@@ -90,7 +89,7 @@ def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = S.stream_ticks(_tick_stream(spark, data_dir), keep="all")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.distinct().persist()
         batch.where(F.col("reason").isNull()).select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
             f"{root}/ticks/batch={batch_id}"
         )
@@ -107,27 +106,40 @@ def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled alert envelopes delivered once each, from the alert topics read as one stream."""
     S.prepare(spark)
     root = work_folder(spark, "stream-alert-feed")
-    log = S.distinct_stream_records(read_stream_table(spark, data_dir, ALERT_LOG))
-    env = envelopes_of(log, read_table(spark, data_dir, ALERT_TOPICS).select("topic", "processor"))
-    S.run_to_folder(env, f"{root}/feed", f"{root}/checkpoints/feed", "alert_feed")
-    return spark.read.schema(env.schema).parquet(f"{root}/feed").select(*ENVELOPE_COLUMNS)
+    topics = read_table(spark, data_dir, ALERT_TOPICS).select("topic", "processor")
+    env = envelopes_of(read_stream_table(spark, data_dir, ALERT_LOG), topics)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        # Written under the batch id: a replayed batch replaces its own delivery.
+        batch.distinct().write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
+
+    S.run_foreach_batch(env, deliver, f"{root}/checkpoints/feed", "alert_feed")
+    try:
+        return spark.read.schema(env.schema).parquet(f"{root}/feed").select(*ENVELOPE_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], env.schema)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running alert count per listed topic, updated after each micro-batch, zero for silent topics."""
+    """Running alert count per listed topic, updated after each micro-batch, zero for silent topics.
+
+    Each micro-batch's distinct records are counted per topic and added to a
+    small count table; the batch's own contribution is stored under its batch
+    id, so a replayed batch replaces rather than adds to it.
+    """
     S.prepare(spark)
     root = work_folder(spark, "stream-alert-counts")
     topics = read_table(spark, data_dir, ALERT_TOPICS).select("topic", "processor")
-    log = S.distinct_stream_records(read_stream_table(spark, data_dir, ALERT_LOG))
-    counts = envelopes_of(log, topics).groupBy("topic").agg(F.count(F.lit(1)).alias("alert_count"))
-    table = KeyedTable(spark, f"{root}/counts", key=["topic"])
+    env = envelopes_of(read_stream_table(spark, data_dir, ALERT_LOG), topics)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("alert_count"))
+        counts.write.mode("overwrite").parquet(f"{root}/per_batch/batch={batch_id}")
 
-    S.run_foreach_batch(counts, upsert, f"{root}/checkpoints/counts", "alert_counts", mode="update")
-    stored = table.read()
-    if stored is None:
+    S.run_foreach_batch(env, add, f"{root}/checkpoints/counts", "alert_counts")
+    try:
+        stored = spark.read.parquet(f"{root}/per_batch").groupBy("topic").agg(F.sum("alert_count").alias("alert_count"))
+    except Exception:
         stored = spark.createDataFrame([], "topic string, alert_count bigint")
     return topics.join(stored, "topic", "left").select(
         "topic", "processor", F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count")

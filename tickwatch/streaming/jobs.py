@@ -27,8 +27,6 @@ from tickwatch.streaming.processors import (
     WindowChangeProcessor,
 )
 
-# Copies of a record carry the same send time; copies closer than this are recognised.
-DEDUPLICATION_DELAY = "1 hour"
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -47,14 +45,14 @@ def prepare(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(processors)
 
 
-def distinct_stream_records(log: DataFrame, time_col: str = "timestamp", delay: str = DEDUPLICATION_DELAY) -> DataFrame:
-    """Drop repeated copies of a record in a stream; state is released once ``time_col`` passes the delay."""
-    return log.withWatermark(time_col, delay).dropDuplicates(RECORD_ID + [time_col])
-
-
 def stream_ticks(log: DataFrame, keep: str = "valid") -> DataFrame:
-    """Decoded distinct records of a streaming tick log."""
-    return decode_log(distinct_stream_records(log), keep=keep)
+    """Decoded records of a streaming tick log.
+
+    Nothing is dropped by a watermark here: repeated copies of a record are
+    removed inside each micro-batch by the consumer (the stateful processors
+    and the batch writers), so a record that arrives late is still processed.
+    """
+    return decode_log(log, keep=keep)
 
 
 def point_alerts_stream(log: DataFrame, threshold: float = 0.05, last_only: bool = False) -> DataFrame:
