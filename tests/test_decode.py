@@ -12,7 +12,7 @@ from helpers import message_rows, write_log
 from tickwatch.operators.ticks import decode_log
 from tickwatch.plans import ticks as P
 
-# (payload, reason or None, symbol, price)
+# Made-up payloads for the test, many deliberately broken: (payload, reason or None, symbol, price).
 CASES = [
     ('{"symbol":"A","price":1.5,"timestamp":"2024-01-01T00:00:00"}', None, "A", 1.5),
     ('{"symbol":"A","price":"1.5"}', None, "A", 1.5),
