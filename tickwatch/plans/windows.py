@@ -30,12 +30,31 @@ def hourly_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_alerts(spark, data_dir, duration="1 hour")
 
 
+TIME_SOURCES = ("event", "sent", "processing")
+
+
+def stamped_ticks(spark: SparkSession, data_dir: str, time_source: str = "event") -> DataFrame:
+    """Distinct ticks with ``event_time`` taken from the chosen clock.
+
+    ``event``: the payload's own time (ticks without a readable one are left
+    out). ``sent``: the record's send time, which every record has.
+    ``processing``: the time the job reads the tick, as a job that stamps
+    ticks on receipt does; results then depend on when the job runs.
+    """
+    if time_source not in TIME_SOURCES:
+        raise ValueError(f"time_source must be one of {TIME_SOURCES}")
+    if time_source == "event":
+        return distinct_records(load_timed_ticks(spark, data_dir))
+    ticks = distinct_records(load_valid_ticks(spark, data_dir))
+    clock = F.col("sent_at") if time_source == "sent" else F.current_timestamp()
+    return ticks.withColumn("event_time", clock)
+
+
 def arrival_window_alerts(
     spark: SparkSession, data_dir: str, duration: str = DEFAULT_WINDOW, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The closed-window detector on arrival (send) time, as a job that stamps ticks on receipt."""
-    ticks = distinct_records(load_valid_ticks(spark, data_dir))
-    averages = W.window_averages(ticks, duration, time_col="sent_at")
+    """The closed-window detector on arrival (send) time instead of payload time."""
+    averages = W.window_averages(stamped_ticks(spark, data_dir, "sent"), duration)
     return W.window_alerts(averages, threshold).drop("previous_window_start")
 
 
