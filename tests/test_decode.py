@@ -182,3 +182,12 @@ def test_tick_alerts_match_brute_force(spark, data_root, folder):
         for r in P.tick_alerts(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_reject_reasons_hourly_adds_up(spark, sf001):
+    rows = P.reject_reasons_hourly(spark, sf001).collect()
+    rejected = P.rejected_payloads(spark, sf001).count()
+    untimed = P.decode_ticks(spark, sf001).where("event_time is null").count()
+    assert sum(r["record_count"] for r in rows) == rejected + untimed
+    assert all(0 < r["share"] <= 1 for r in rows)
+    assert {r["reason"] for r in rows} <= {"not_json", "unknown_field", "bad_symbol", "bad_price", "null_value", "bad_timestamp"}

@@ -41,6 +41,28 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.distinct_records(d).select("partition", "offset", "reason", "payload")
 
 
+def reject_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: per UTC hour of sending, records rejected for each reason and their share.
+
+    A valid tick without a readable payload time counts as ``bad_timestamp``.
+    Counting happens per (hour, reason) including the accepted records, so
+    each hour's total comes from a window over a handful of rows per hour.
+    """
+    d = decoded_log(spark, data_dir, keep="all").select("topic", "partition", "offset", "sent_at", "reason", "event_time")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit("bad_timestamp")))
+    per = (
+        T.distinct_records(d)
+        .groupBy(F.date_trunc("hour", "sent_at").alias("hour"), reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("record_count"))
+    )
+    total = F.sum("record_count").over(Window.partitionBy("hour"))
+    return (
+        per.withColumn("share", F.col("record_count") / total)
+        .where(F.col("reason").isNotNull())
+        .select("hour", "reason", "record_count", F.col("share").cast("double").alias("share"))
+    )
+
+
 def changes(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     return T.tick_changes(load_timed_ticks(spark, data_dir), threshold=threshold)
 
