@@ -130,3 +130,13 @@ def test_detectors_side_by_side(spark, four_answers):
     assert rows == {"AAA": (6, 4, 2, 1, 2), "BBB": (1, 0, 0, 0, 0)}
     overlap = {r["offset"]: (r["batch_id"], r["in_batch_alerts"], r["in_window_alerts"]) for r in compare.detector_overlap(spark, four_answers).collect()}
     assert overlap == {1: (1, False, False), 2: (1, False, False), 3: (2, True, False), 5: (4, True, True)}
+
+
+def test_symbols_are_independent(spark, sf001):
+    from tickwatch.operators.ticks import tick_alerts, tick_changes, timed_ticks
+
+    ticks = timed_ticks(spark.read.parquet(f"{sf001}/tick_messages.parquet"))
+    subset = ["QZVX", "NNKH", "7", " DKF"]
+    alone = {tuple(r) for r in tick_alerts(tick_changes(ticks.where(F.col("symbol").isin(subset)))).collect()}
+    together = {tuple(r) for r in tick_alerts(tick_changes(ticks)).where(F.col("symbol").isin(subset)).collect()}
+    assert alone == together and alone
