@@ -128,3 +128,37 @@ def test_alert_table_merge_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == first
     kinds = {r["offset"]: (r["kind"], r["change_percent"], r["data_points"]) for r in table.read().collect()}
     assert kinds == {0: ("point", 5.0, None), 1: ("window", float("inf"), 3), 2: ("unknown", None, None)}
+
+
+def _rank_ok(values, estimate, q):
+    """The estimate is a member whose rank is within 1% of n (at least one rank) of q * n."""
+    values = sorted(values)
+    n = len(values)
+    if estimate not in values:
+        return False
+    lo = values.index(estimate) + 1
+    hi = n - values[::-1].index(estimate)
+    slack = max(1, 0.01 * n)
+    return lo - slack <= q * n <= hi + slack
+
+
+def test_sketches_within_their_bounds(spark, sf001):
+    ticks = PT.decode_ticks(spark, sf001).where("event_time is not null").collect()
+    by_hour, delays, by_day = {}, {}, {}
+    for t in ticks:
+        h = t["event_time"].replace(minute=0, second=0, microsecond=0)
+        by_hour.setdefault(h, set()).add(t["symbol"])
+        sh = t["sent_at"].replace(minute=0, second=0, microsecond=0)
+        d = (t["sent_at"] - t["event_time"])
+        delays.setdefault(sh, []).append(d.days * 86_400_000_000 + d.seconds * 1_000_000 + d.microseconds)
+        by_day.setdefault((t["symbol"], t["event_time"].date()), []).append(t["price"])
+    for r in PA.approx_distinct_symbols(spark, sf001).collect():
+        exact = len(by_hour[r["hour"]])
+        assert abs(r["estimated_symbols"] - exact) <= 0.05 * exact
+    for r in PA.approx_ingest_delay_quantiles(spark, sf001).collect():
+        vals = delays[r["hour"]]
+        assert r["tick_count"] == len(vals)
+        assert all(_rank_ok(vals, r[c], q) for c, q in (("p50_us", 0.5), ("p90_us", 0.9), ("p99_us", 0.99)))
+    for r in PA.approx_price_quantiles(spark, sf001).collect():
+        vals = by_day[(r["symbol"], r["day"])]
+        assert _rank_ok(vals, r["median_price"], 0.5) and _rank_ok(vals, r["p95_price"], 0.95)
