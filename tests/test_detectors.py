@@ -140,3 +140,15 @@ def test_symbols_are_independent(spark, sf001):
     alone = {tuple(r) for r in tick_alerts(tick_changes(ticks.where(F.col("symbol").isin(subset)))).collect()}
     together = {tuple(r) for r in tick_alerts(tick_changes(ticks)).where(F.col("symbol").isin(subset)).collect()}
     assert alone == together and alone
+
+
+def test_bucket_width_does_not_change_alerts(spark, sf001):
+    from tickwatch.plans.ticks import BUCKET_SECONDS_SETTING
+
+    base = {tuple(r) for r in PT.tick_alerts(spark, sf001).collect()}
+    spark.conf.set(BUCKET_SECONDS_SETTING, "5")
+    try:
+        fine = {tuple(r) for r in PT.tick_alerts(spark, sf001).collect()}
+    finally:
+        spark.conf.unset(BUCKET_SECONDS_SETTING)
+    assert fine == base

@@ -63,8 +63,20 @@ def reject_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Session setting for the width of the per-symbol time buckets of the previous-tick step.
+BUCKET_SECONDS_SETTING = "spark.tickwatch.bucketSeconds"
+
+
+def bucket_seconds(spark: SparkSession) -> int:
+    """Bucket width for splitting a symbol's ticks: the session setting, else one minute.
+
+    A bucket must fit one task: with very bursty data use a smaller width.
+    """
+    return int(spark.conf.get(BUCKET_SECONDS_SETTING, str(T.DEFAULT_BUCKET_SECONDS)))
+
+
 def changes(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return T.tick_changes(load_timed_ticks(spark, data_dir), threshold=threshold)
+    return T.tick_changes(load_timed_ticks(spark, data_dir), threshold=threshold, bucket_seconds=bucket_seconds(spark))
 
 
 def tick_changes(spark: SparkSession, data_dir: str) -> DataFrame:
