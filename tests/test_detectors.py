@@ -152,3 +152,10 @@ def test_bucket_width_does_not_change_alerts(spark, sf001):
     finally:
         spark.conf.unset(BUCKET_SECONDS_SETTING)
     assert fine == base
+
+
+def test_price_bars(spark, four_answers):
+    bars = {(r["symbol"], r["window_start"].second): tuple(r)[3:] for r in PW.price_bars(spark, four_answers, duration="5 seconds").collect()}
+    assert bars[("AAA", 0)] == (100.0, 120.0, 100.0, 101.0, 3)
+    assert bars[("AAA", 5)] == (108.0, 110.0, 108.0, 110.0, 2)
+    assert bars[("BBB", 40)] == (500.0, 500.0, 500.0, 500.0, 1)

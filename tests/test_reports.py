@@ -162,3 +162,14 @@ def test_sketches_within_their_bounds(spark, sf001):
     for r in PA.approx_price_quantiles(spark, sf001).collect():
         vals = by_day[(r["symbol"], r["day"])]
         assert _rank_ok(vals, r["median_price"], 0.5) and _rank_ok(vals, r["p95_price"], 0.95)
+
+
+def test_daily_volatility_matches_changes(spark, tmp_path):
+    import statistics
+
+    d = _log(spark, tmp_path, [("A", p, i) for i, p in enumerate([100, 102, 99, 105, 104])])
+    row = PT.daily_volatility(spark, d).collect()[0]
+    steps = [(b - a) / a * 100 for a, b in zip([100, 102, 99, 105], [102, 99, 105, 104])]
+    assert row["change_count"] == 4
+    assert abs(row["mean_change_percent"] - statistics.mean(steps)) < 1e-9
+    assert abs(row["stddev_change_percent"] - statistics.stdev(steps)) < 1e-9

@@ -305,3 +305,19 @@ def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("variant_count") > 1)
     )
+
+
+def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC day: tick count, mean and sample standard deviation of tick-to-tick changes.
+
+    Built on the per-tick changes (a symbol's first tick has none); the
+    moments are two-phase aggregates, so hot symbols are pre-aggregated per
+    task. A quiet day with one change has a null deviation.
+    """
+    c = changes(spark, data_dir).where(F.col("change_percent").isNotNull())
+    return c.groupBy("symbol", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("change_count"),
+        F.avg("change_percent").alias("mean_change_percent"),
+        F.stddev_samp("change_percent").alias("stddev_change_percent"),
+        F.max(F.abs("change_percent")).alias("max_abs_change_percent"),
+    )

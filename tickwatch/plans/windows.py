@@ -69,3 +69,34 @@ def window_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         window_alert_json(a, "time_of_day").alias("value_time_of_day"),
         window_alert_json(a, "full").alias("value_full"),
     )
+
+
+def price_bars(spark: SparkSession, data_dir: str, duration: str = "1 hour") -> DataFrame:
+    """Open, high, low and close price per symbol and tumbling event-time window, with the tick count.
+
+    Open and close are the window's first and last tick in (event_time,
+    partition, offset) order. Every measure is a mergeable aggregate, so a
+    hot symbol is pre-aggregated in each task before the shuffle.
+    """
+    ticks = distinct_records(load_timed_ticks(spark, data_dir))
+    order = F.struct("event_time", "partition", "offset")
+    return (
+        ticks.groupBy("symbol", F.window("event_time", duration).alias("w"))
+        .agg(
+            F.min_by("price", order).alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", order).alias("close_price"),
+            F.count(F.lit(1)).alias("tick_count"),
+        )
+        .select(
+            "symbol",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "open_price",
+            "high_price",
+            "low_price",
+            "close_price",
+            "tick_count",
+        )
+    )
