@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch import DEFAULT_THRESHOLD, DEFAULT_WINDOW
 from tickwatch.operators import batches as B
 from tickwatch.operators import windows as W
 from tickwatch.operators.ticks import distinct_records, tick_alerts, tick_changes
@@ -12,8 +13,6 @@ from tickwatch.plans.batches import batch_observation_alerts
 from tickwatch.plans.common import OFFSET_LOG, load_timed_ticks
 from tickwatch.sources.tables import read_table
 
-DEFAULT_THRESHOLD = 0.05
-DEFAULT_WINDOW = "5 seconds"
 
 
 def _counts(df: DataFrame, name: str) -> DataFrame:

@@ -265,11 +265,3 @@ def alert_sink_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     alerts.write.mode("overwrite").parquet(f"{out}/parquet")
     alerts.write.mode("overwrite").options(**JSON_LINES).json(f"{out}/json")
     return spark.read.schema(alerts.schema).options(**JSON_LINES).json(f"{out}/json")
-
-
-def tick_messages_of(ticks: DataFrame) -> DataFrame:
-    """Ticks as tick-topic messages (key = symbol), for a Kafka sink or a message-log folder."""
-    return ticks.select(
-        F.col("symbol").alias("key"),
-        tick_json(F.col("symbol"), F.col("price"), iso_text(F.col("event_time"))).alias("value"),
-    )

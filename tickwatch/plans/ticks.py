@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwatch import DEFAULT_THRESHOLD
 from tickwatch.operators import ticks as T
 from tickwatch.operators.sequence import time_bucket, with_previous
 from tickwatch.operators.runs import alert_runs
@@ -12,7 +13,6 @@ from tickwatch.plans.common import TICK_LOG, decoded_log, load_timed_ticks
 from tickwatch.session import use_utc
 from tickwatch.sources.tables import read_table
 
-DEFAULT_THRESHOLD = 0.05
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:

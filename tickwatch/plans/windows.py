@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch import DEFAULT_THRESHOLD, DEFAULT_WINDOW
 from tickwatch.operators import windows as W
 from tickwatch.operators.ticks import distinct_records
 from tickwatch.plans.common import load_timed_ticks, load_valid_ticks
 
-DEFAULT_THRESHOLD = 0.05
-DEFAULT_WINDOW = "5 seconds"
 
 
 def window_averages(spark: SparkSession, data_dir: str, duration: str = DEFAULT_WINDOW) -> DataFrame:
