@@ -132,12 +132,48 @@ def _reasoned(t: Column) -> Column:
     )
 
 
+# The layout a conforming producer writes: the three keys in order, one space after each
+# separator, a plain JSON string symbol and timestamp without escapes, and a JSON number price.
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]+)"'
+_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+CANONICAL_TICK = "^\\{\"symbol\": " + _PLAIN_STRING + ", \"price\": " + _JSON_NUMBER + ", \"timestamp\": " + _PLAIN_STRING + "\\}$"
+
+
+def _canonical(raw: Column) -> tuple[Column, Column]:
+    """For a payload in the canonical layout with a finite price > 0, the decoded struct; else null.
+
+    Such payloads are valid ticks under the strict rules, and three regular
+    expression groups give the same fields as the JSON parse, at a fraction of
+    the cost. Everything else takes the full parse.
+    """
+    symbol = F.regexp_extract(raw, CANONICAL_TICK, 1)
+    price = F.regexp_extract(raw, CANONICAL_TICK, 2).try_cast("double")
+    ts = F.regexp_extract(raw, CANONICAL_TICK, 3)
+    ok = (
+        F.coalesce(F.is_valid_utf8(raw), F.lit(False))
+        & raw.rlike(CANONICAL_TICK)
+        & (price > 0)
+        & (price != F.lit(float("inf")))
+    )
+    decoded = F.struct(
+        raw.alias("payload"),
+        F.lit(None).cast("string").alias("reason"),
+        symbol.alias("symbol"),
+        price.alias("price"),
+        ts.alias("raw_timestamp"),
+        iso_to_utc(ts).alias("event_time"),
+    )
+    return ok, decoded
+
+
 def decode_tick(value: Column) -> Column:
     """Decode one message value into ``struct(payload, reason, symbol, price, raw_timestamp, event_time)``.
 
     ``reason`` is null for a valid tick and otherwise the first of
     :data:`REJECT_REASONS` that applies; the typed fields are only meaningful
-    when ``reason`` is null. The payload is parsed exactly once.
+    when ``reason`` is null. Payloads in the producer's canonical layout are
+    read with regular expressions; any other payload is parsed exactly once
+    as JSON.
     """
     raw = value.cast("string")
     payload = F.make_valid_utf8(raw)
@@ -146,4 +182,5 @@ def decode_tick(value: Column) -> Column:
         F.coalesce(F.is_valid_utf8(raw), F.lit(True)).alias("utf8_ok"),
         parse_object(payload).alias("obj"),
     )
-    return _let(seed, _fields)
+    fast, decoded = _canonical(raw)
+    return F.when(fast, decoded).otherwise(_let(seed, _fields))
