@@ -2,10 +2,12 @@
 
 A tick payload is UTF-8 text that starts with one JSON object (anything after
 the object is ignored) whose keys are exactly ``symbol`` and ``price`` and
-optionally ``timestamp``. The payload is parsed once into a VARIANT, which
-keeps each value's JSON type, so a quoted price, a numeric symbol, a boolean
-or a nested object can be told apart without a Python UDF. Parsing runs with
-single quotes and bare NaN/Infinity turned off, so such payloads are not JSON.
+optionally ``timestamp``. A payload in the producer's canonical layout (keys
+in order, plain strings, a numeric price) is read with an anchored regular
+expression. Any other payload is parsed once into a VARIANT, which keeps each
+value's JSON type, so a quoted price, a numeric symbol, a boolean or a nested
+object can be told apart without a Python UDF. Parsing runs with single
+quotes and bare NaN/Infinity turned off, so such payloads are not JSON.
 
 Every expression here is a plain column expression: it runs inside
 whole-stage code generation and works the same on batch and streaming input.
