@@ -80,6 +80,10 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+# A symbol given as a number keeps the digits as they were written.
+NUMERIC_SYMBOL = r'[{,]\s*"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
 def _fields(o: Column) -> Column:
     """Second step: typed fields and the reason, from ``struct(payload, utf8_ok, obj)``."""
     obj = o["obj"]
@@ -93,7 +97,7 @@ def _fields(o: Column) -> Column:
         obj.isNull().alias("no_object"),
         F.exists(keys, lambda k: ~k.isin(*TICK_KEYS)).alias("unknown"),
         variant_type(sym_v).alias("sym_type"),
-        variant_text(sym_v).alias("sym_text"),
+        F.coalesce(F.nullif(F.regexp_extract(o["payload"], NUMERIC_SYMBOL, 1), F.lit("")), variant_text(sym_v)).alias("sym_text"),
         variant_type(price_v).alias("price_type"),
         variant_text(price_v).alias("price_text"),
         F.try_variant_get(price_v, "$", "double").alias("price_number"),

@@ -59,8 +59,12 @@ def bucket_width(offsets: DataFrame) -> int:
     return max(1, int(row["w"] or 1))
 
 
-def assign_batches(records: DataFrame, offsets: DataFrame, width: int | None = None) -> DataFrame:
-    """Add ``batch_id`` to each record (``topic, partition, offset``); records past the last commit are dropped."""
+def assign_batches(records: DataFrame, offsets: DataFrame, width: int | None = None, how: str = "inner") -> DataFrame:
+    """Add ``batch_id`` and ``committed_at`` to each record (``topic, partition, offset``).
+
+    Records past the last commit belong to no batch yet: they are left out, or
+    kept without a batch with ``how="left"``.
+    """
     iv = batch_intervals(offsets)
     if width is None:
         width = bucket_width(offsets)
@@ -70,15 +74,16 @@ def assign_batches(records: DataFrame, offsets: DataFrame, width: int | None = N
         "batch_id",
         "start_offset",
         "end_offset",
+        "committed_at",
         F.explode(
             F.sequence(F.floor(F.col("start_offset") / w), F.floor((F.col("end_offset") - 1) / w))
         ).alias("_ob"),
     )
     keyed = records.withColumn("_ob", F.floor(F.col("offset") / w).cast("bigint"))
-    joined = keyed.join(spans, on=PARTITION_KEY + ["_ob"], how="inner").where(
-        (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
-    )
-    return joined.drop("_ob", "start_offset", "end_offset")
+    same = (keyed["offset"] >= spans["start_offset"]) & (keyed["offset"] < spans["end_offset"])
+    for c in [*PARTITION_KEY, "_ob"]:
+        same = same & (keyed[c] == spans[c])
+    return keyed.join(spans, same, how).select(*[keyed[c] for c in records.columns], "batch_id", "committed_at")
 
 
 def last_per_batch(ticks: DataFrame) -> DataFrame:

@@ -14,12 +14,15 @@ PRICE_DECIMAL = f"decimal(38,{PRICE_SCALE})"
 
 
 def exact_sum(price: Column) -> Column:
-    return F.sum(price.cast(PRICE_DECIMAL))
+    """The prices' decimal sum; null if one of them, or the sum, has no exact decimal of this size."""
+    exact = price.try_cast(PRICE_DECIMAL)
+    fits = F.coalesce(exact.cast("double") == price, F.lit(False))
+    return F.when(F.bool_and(fits), F.try_sum(exact))
 
 
-def exact_average(decimal_sum: Column, count: Column) -> Column:
-    """The decimal sum divided by the count, as a double."""
-    return decimal_sum.cast("double") / count.cast("double")
+def exact_average(decimal_sum: Column, count: Column, float_sum: Column) -> Column:
+    """The decimal sum divided by the count, as a double; extreme prices are summed as doubles."""
+    return F.coalesce(decimal_sum.cast("double"), float_sum) / count.cast("double")
 
 
 def window_start(ts: Column, duration: str) -> Column:
@@ -36,13 +39,14 @@ def window_sums(ticks: DataFrame, duration: str, time_col: str = "event_time", e
     keys = ["symbol", F.window(F.col(time_col), duration).alias("w")] + list(extra or [])
     return (
         ticks.groupBy(*keys)
-        .agg(exact_sum(F.col("price")).alias("sum_price"), F.count(F.lit(1)).alias("data_points"))
+        .agg(exact_sum(F.col("price")).alias("sum_price"), F.sum("price").alias("float_sum"), F.count(F.lit(1)).alias("data_points"))
         .select(
             "symbol",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             *(extra or []),
             "sum_price",
+            "float_sum",
             "data_points",
         )
     )
@@ -54,7 +58,7 @@ def window_averages(ticks: DataFrame, duration: str, time_col: str = "event_time
         "symbol",
         "window_start",
         "window_end",
-        exact_average(F.col("sum_price"), F.col("data_points")).alias("avg_price"),
+        exact_average(F.col("sum_price"), F.col("data_points"), F.col("float_sum")).alias("avg_price"),
         "data_points",
     )
 
@@ -94,12 +98,13 @@ def running_window_averages(batched_ticks: DataFrame, duration: str) -> DataFram
     upto = Window.partitionBy("symbol", "window_start").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
+    exact = F.when(F.count("sum_price").over(upto) == F.count(F.lit(1)).over(upto), F.try_sum("sum_price").over(upto))
     return s.select(
         "symbol",
         "window_start",
         "window_end",
         "batch_id",
-        exact_average(F.sum("sum_price").over(upto), F.sum("data_points").over(upto)).alias("avg_price"),
+        exact_average(exact, F.sum("data_points").over(upto), F.sum("float_sum").over(upto)).alias("avg_price"),
         F.sum("data_points").over(upto).alias("data_points"),
     )
 

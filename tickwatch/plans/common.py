@@ -11,6 +11,7 @@ from tickwatch.sources.tables import read_table
 TICK_LOG = "tick_messages"
 OFFSET_LOG = "trigger_offsets"
 ALERT_LOG = "alert_messages"
+LIVE_ALERT_LOG = "live_alert_messages"
 ALERT_TOPICS = "alert_topics"
 
 

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch import DEFAULT_THRESHOLD, DEFAULT_WINDOW
+from tickwatch.functions.alerts import alert_object, string_field
+from tickwatch.functions.decode import iso_to_utc
 from tickwatch.operators import batches as B
 from tickwatch.operators import windows as W
 from tickwatch.operators.ticks import distinct_records, tick_alerts, tick_changes
 from tickwatch.plans.batches import batch_observation_alerts
-from tickwatch.plans.common import OFFSET_LOG, load_timed_ticks
+from tickwatch.plans.common import ALERT_LOG, LIVE_ALERT_LOG, OFFSET_LOG, load_timed_ticks
+from tickwatch.plans.windows import window_alerts
+from tickwatch.session import use_utc
 from tickwatch.sources.tables import read_table
 
+WINDOW_TOPICS = ("flink-windowed-alerts", "spark-windowed-alerts")
 
 
 def _counts(df: DataFrame, name: str) -> DataFrame:
@@ -55,9 +60,8 @@ def detector_overlap(
     """For each per-tick alert: did the per-batch and closed-window detectors alert there too?"""
     ticks = distinct_records(load_timed_ticks(spark, data_dir))
     batched = B.assign_batches(ticks, read_table(spark, data_dir, OFFSET_LOG))
-    per_tick = tick_alerts(tick_changes(batched, threshold=threshold)).join(
-        batched.select("partition", "offset", "batch_id").distinct(), ["partition", "offset"]
-    )
+    alerts = tick_changes(ticks, threshold=threshold).where("is_alert").select("topic", "partition", "offset", "symbol", "event_time")
+    per_tick = B.assign_batches(alerts, read_table(spark, data_dir, OFFSET_LOG), how="left")
     per_batch = batch_observation_alerts(B.last_per_batch(batched), threshold).select(
         "symbol", "batch_id", F.lit(True).alias("in_batch_alerts")
     )
@@ -78,3 +82,37 @@ def detector_overlap(
             F.coalesce("in_window_alerts", F.lit(False)).alias("in_window_alerts"),
         )
     )
+
+
+def received_window_alerts(log: DataFrame) -> DataFrame:
+    """Distinct ``topic``, ``symbol`` and ``window_start`` of the received window alerts that can be read.
+
+    A start without a date is the latest such time at or before the record's
+    own timestamp.
+    """
+    alert = alert_object(F.make_valid_utf8(F.col("value").cast("string")))
+    read = log.select("topic", "timestamp", string_field(alert, "symbol").alias("symbol"), string_field(alert, "windowStart").alias("start"))
+    same_day = F.concat(F.date_format("timestamp", "yyyy-MM-dd "), F.col("start")).try_cast("timestamp")
+    time_only = F.when(same_day > F.col("timestamp"), same_day - F.expr("interval 1 day")).otherwise(same_day)
+    start = F.when(F.col("start").rlike("^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), time_only).otherwise(iso_to_utc(F.col("start")))
+    return read.select("topic", "symbol", start.alias("window_start")).where("symbol != '' and window_start is not null").distinct()
+
+
+def window_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received window alerts against those recomputed from the tick log, per topic and UTC day.
+
+    Shows which alerts the running jobs missed and which they sent without
+    ground. Alerts match on symbol and window start.
+    """
+    use_utc(spark)
+    logs = read_table(spark, data_dir, ALERT_LOG).unionByName(read_table(spark, data_dir, LIVE_ALERT_LOG))
+    received = received_window_alerts(logs.where(F.col("topic").isin(*WINDOW_TOPICS))).withColumn("received", F.lit(1))
+    recomputed = window_alerts(spark, data_dir).select("symbol", "window_start", F.explode(F.lit(list(WINDOW_TOPICS))).alias("topic"))
+    both = received.join(recomputed.withColumn("recomputed", F.lit(1)), ["topic", "symbol", "window_start"], "full")
+    return both.groupBy("topic", F.to_date("window_start").alias("day")).agg(
+        F.count("received").alias("received_count"),
+        F.count("recomputed").alias("recomputed_count"),
+        F.count_if(F.col("received").isNotNull() & F.col("recomputed").isNotNull()).alias("matched_count"),
+        F.count_if(F.col("received").isNull()).alias("missing_count"),
+        F.count_if(F.col("recomputed").isNull()).alias("unexpected_count"),
+    )

@@ -22,6 +22,7 @@ from tickwatch.plans.common import decoded_log, load_timed_ticks
 from tickwatch.session import use_utc, work_folder
 from tickwatch.sources.messages import MESSAGE_LOG_SCHEMA
 from tickwatch.sources.state import KeyedTable
+from tickwatch.sources.storage import subfolders
 
 POINT_TOPIC = "flink-alerts"
 BATCH_TOPIC = "spark-alerts"
@@ -159,48 +160,56 @@ def symbol_state_snapshot(spark: SparkSession, data_dir: str, table_dir: str | N
     return table.read().select("symbol", "last_price", "last_event_time", "tick_count")
 
 
-def stage_ticks_by_day(spark: SparkSession, data_dir: str, stage_dir: str) -> None:
-    """Decode the log once into distinct timed ticks stored by UTC day of event time.
+STAGED = "topic string, partition int, offset bigint, symbol string, price double, event_time timestamp, run int, day date"
+LAST_TICK = ["last_price", "last_event_time", "last_partition", "last_offset"]
 
-    A day's run then reads only its own folder (partition pruning), however
-    late in the log its ticks arrived.
+
+def stage_new_ticks(spark: SparkSession, data_dir: str, root: str, baselines: KeyedTable) -> None:
+    """Take in the part of the log that earlier runs haven't read.
+
+    Its ticks are stored by UTC day of event time, however late they arrived,
+    and the last tick of each symbol and day goes into ``baselines``. The
+    offsets read are written last, so a failed run is repeated as a whole.
     """
-    ticks = T.distinct_records(load_timed_ticks(spark, data_dir)).select(
-        "topic", "partition", "offset", "symbol", "price", "event_time", F.to_date("event_time").alias("day")
-    )
-    ticks.write.mode("overwrite").partitionBy("day").parquet(stage_dir)
+    run = len(subfolders(spark, f"{root}/read"))
+    ticks = T.distinct_records(load_timed_ticks(spark, data_dir))
+    if run:
+        upto = spark.read.parquet(f"{root}/read").groupBy("topic", "partition").agg(F.max("upto").alias("upto"))
+        ticks = ticks.join(upto, ["topic", "partition"], "left").where("upto is null or offset > upto")
+    staged = f"{root}/ticks/run={run}"
+    ticks.select("topic", "partition", "offset", "symbol", "price", "event_time", F.to_date("event_time").alias("day")).write.mode(
+        "overwrite"
+    ).partitionBy("day").parquet(staged)
+    new = spark.read.schema(STAGED).parquet(f"{root}/ticks").where(F.col("run") == run)
+    order = F.struct("event_time", "partition", "offset")
+    last = F.max_by(F.struct(*(F.col(c.removeprefix("last_")).alias(c) for c in LAST_TICK)), order)
+    per_day = new.groupBy("symbol", "day").agg(last.alias("_l")).select("symbol", "day", "_l.*")
 
+    def later(df: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*LAST_TICK), F.struct(*LAST_TICK[1:]))
+        return df.groupBy("symbol", "day").agg(newest.alias("_l")).select("symbol", "day", "_l.*")
 
-def tick_alerts_for_day(spark: SparkSession, stage_dir: str, day: str, state: KeyedTable, alerts_dir: str) -> DataFrame:
-    """Per-tick alerts of one UTC day, with each symbol's baseline read from the state table.
+    baselines.merge(per_day, combine=later)
+    new.groupBy("topic", "partition").agg(F.max("offset").alias("upto")).write.mode("overwrite").parquet(f"{root}/read/run={run}")
 
-    The stored last tick before the day is put in front of the day's ticks,
-    so a symbol's first tick of the day is compared with it. Afterwards the
-    state takes each symbol's last tick of the day, and the day's alerts
-    replace that day's partition of the alert folder.
+
+def tick_alerts_for_day(spark: SparkSession, root: str, day: str, baselines: KeyedTable) -> DataFrame:
+    """Per-tick alerts of one UTC day; they replace that day's folder of alerts.
+
+    Each symbol's last tick before the day is put in front of the day's ticks,
+    so its first tick of the day is compared with it.
     """
-    day_ticks = spark.read.parquet(stage_dir).where(F.col("day") == F.lit(day).cast("date")).drop("day")
-    base = state.read()
+    that_day = F.lit(day).cast("date")
     cols = ["topic", "partition", "offset", "symbol", "price", "event_time"]
-    rows = day_ticks.select(*cols, F.lit(True).alias("_today"))
-    if base is not None:
-        seeds = base.select(
-            F.lit(None).cast("string").alias("topic"),
-            F.col("last_partition").alias("partition"),
-            F.col("last_offset").alias("offset"),
-            "symbol",
-            F.col("last_price").alias("price"),
-            F.col("last_event_time").alias("event_time"),
-            F.lit(False).alias("_today"),
-        )
-        rows = rows.unionByName(seeds)
-    changes = T.tick_changes(rows)
-    alerts = T.tick_alerts(changes.where("_today"))
-    alerts.withColumn("day", F.lit(day)).write.mode("overwrite").partitionBy("day").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(alerts_dir)
-    symbol_state_update(state, day_ticks)
-    return spark.read.parquet(alerts_dir).where(F.col("day") == day).drop("day")
+    today = spark.read.schema(STAGED).parquet(f"{root}/ticks").where(F.col("day") == that_day).select(*cols, F.lit(True).alias("_today"))
+    newest = F.max_by(F.struct(*LAST_TICK), F.struct(*LAST_TICK[1:]))
+    before = baselines.read().where(F.col("day") < that_day).groupBy("symbol").agg(newest.alias("_l")).select("symbol", "_l.*")
+    seeds = before.select(
+        F.lit(None).cast("string").alias("topic"), "symbol", F.lit(False).alias("_today"), *(F.col(c).alias(c.removeprefix("last_")) for c in LAST_TICK)
+    )
+    alerts = T.tick_alerts(T.tick_changes(today.unionByName(seeds)).where("_today"))
+    alerts.write.mode("overwrite").parquet(f"{root}/alerts/day={day}")
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts/day={day}")
 
 
 def daily_incremental_tick_alerts(
@@ -208,25 +217,23 @@ def daily_incremental_tick_alerts(
 ) -> DataFrame:
     """Run the per-tick detector one UTC day at a time, carrying baselines through a state table.
 
-    The log is decoded once into ticks stored by day (kept in ``work_dir``
-    for later days). With ``day`` given, that day is processed against the
-    stored state. Without it, every day is processed in date order and the
-    accumulated alerts are returned, which equal the per-tick alerts of the
-    whole log. Only the list of days reaches the driver.
+    With ``day`` given, the alerts of that day are returned, whether or not
+    earlier days were run in ``work_dir`` before. Without it, every day is run
+    in date order, and all alerts are returned, which equal the per-tick alerts
+    of the whole log. Each run first takes in what the log has gained since the
+    last one. Only the list of days reaches the driver.
     """
     use_utc(spark)
     root = work_dir or work_folder(spark, "daily-tick-alerts")
-    state = KeyedTable(spark, f"{root}/state", key=["symbol"])
-    alerts_dir = f"{root}/alerts"
-    stage_dir = f"{root}/ticks_by_day"
-    if state.version() is None:
-        stage_ticks_by_day(spark, data_dir, stage_dir)
+    baselines = KeyedTable(spark, f"{root}/baselines", key=["symbol", "day"])
+    stage_new_ticks(spark, data_dir, root, baselines)
     if day is not None:
-        return tick_alerts_for_day(spark, stage_dir, day, state, alerts_dir)
-    days = [r["day"].isoformat() for r in spark.read.parquet(stage_dir).select("day").distinct().orderBy("day").collect()]
-    for d in days:
-        tick_alerts_for_day(spark, stage_dir, d, state, alerts_dir)
-    return spark.read.parquet(alerts_dir).drop("day")
+        return tick_alerts_for_day(spark, root, day, baselines)
+    days = [r["day"].isoformat() for r in baselines.read().select("day").distinct().orderBy("day").collect()]
+    found = [tick_alerts_for_day(spark, root, d, baselines) for d in days]
+    if not found:
+        return tick_alerts_for_day(spark, root, "1970-01-01", baselines)
+    return spark.read.schema(found[0].schema).parquet(*(f"{root}/alerts/day={d}" for d in days))
 
 
 def message_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,18 +7,26 @@ returns what its durable sink holds.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.plans.common import ALERT_LOG, ALERT_TOPICS, TICK_LOG
 from tickwatch.plans.feed import ENVELOPE_COLUMNS, envelopes_of
 from tickwatch.session import work_folder
+from tickwatch.sources.storage import exists
 from tickwatch.sources.tables import read_stream_table, read_table
 from tickwatch.streaming import jobs as S
 
 DECODED_COLUMNS = ["partition", "offset", "symbol", "price", "raw_timestamp", "event_time", "sent_at"]
 
 
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows that the micro-batches so far wrote below ``path``; none if there was no micro-batch."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare(spark)
     return read_stream_table(spark, data_dir, TICK_LOG)
@@ -49,12 +57,14 @@ def stream_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-window detector as a continuous job: 5-second windows, 2-second watermark."""
     root = work_folder(spark, "stream-window-alerts")
-    q = S.run_to_folder(
-        S.window_alerts_stream(_tick_stream(spark, data_dir)), f"{root}/alerts", f"{root}/checkpoints/alerts", "window_alerts"
-    )
-    spark.createDataFrame([(S.dropped_by_watermark(q),)], "late_ticks bigint").write.mode("overwrite").parquet(
-        f"{root}/late_count"
-    )
+    late = S.LateRows(os.path.basename(root))
+    spark.streams.addListener(late)
+    try:
+        S.run_to_folder(S.window_alerts_stream(_tick_stream(spark, data_dir)), f"{root}/alerts", f"{root}/checkpoints/alerts", late.name)
+        late.ended.wait(60)  # the last progress is reported before the end
+    finally:
+        spark.streams.removeListener(late)
+    spark.createDataFrame([(late.count,)], "late_ticks bigint").write.mode("overwrite").parquet(f"{root}/late_count")
     return S.read_sink(spark, f"{root}/alerts", S.WINDOW_ALERT_SCHEMA)
 
 
@@ -87,15 +97,17 @@ def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = work_folder(spark, "stream-decode")
     decoded = S.stream_ticks(_tick_stream(spark, data_dir), keep="all")
+    delivered = S.Delivered(spark, f"{root}/delivered")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
+        batch = delivered.unseen(batch, batch_id).persist()
         batch.where(F.col("reason").isNull()).select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
             f"{root}/ticks/batch={batch_id}"
         )
         batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "payload").write.mode(
             "overwrite"
         ).parquet(f"{root}/quarantine/batch={batch_id}")
+        delivered.add(batch, batch_id)
         batch.unpersist()
 
     S.run_foreach_batch(decoded, route, f"{root}/checkpoints/decode", "decode")
@@ -109,38 +121,50 @@ def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = read_table(spark, data_dir, ALERT_TOPICS).select("topic", "processor")
     env = envelopes_of(read_stream_table(spark, data_dir, ALERT_LOG), topics)
 
+    delivered = S.Delivered(spark, f"{root}/delivered")
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Written under the batch id: a replayed batch replaces its own delivery.
-        batch.distinct().write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
+        batch = delivered.unseen(batch, batch_id).persist()
+        batch.write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
+        delivered.add(batch, batch_id)
+        batch.unpersist()
 
     S.run_foreach_batch(env, deliver, f"{root}/checkpoints/feed", "alert_feed")
-    try:
-        return spark.read.schema(env.schema).parquet(f"{root}/feed").select(*ENVELOPE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], env.schema)
+    return _stored(spark, f"{root}/feed", env.schema).select(*ENVELOPE_COLUMNS)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running alert count per listed topic, updated after each micro-batch, zero for silent topics.
 
-    Each micro-batch's distinct records are counted per topic and added to a
-    small count table; the batch's own contribution is stored under its batch
-    id, so a replayed batch replaces rather than adds to it.
+    Each micro-batch adds the records that no earlier one held to the totals
+    before it and stores the new totals under its id, so the table is current
+    while the job runs, and a replayed batch replaces its own totals.
     """
     S.prepare(spark)
     root = work_folder(spark, "stream-alert-counts")
     topics = read_table(spark, data_dir, ALERT_TOPICS).select("topic", "processor")
     env = envelopes_of(read_stream_table(spark, data_dir, ALERT_LOG), topics)
 
+    delivered = S.Delivered(spark, f"{root}/delivered")
+    schema = "topic string, alert_count bigint, batch bigint"
+
+    def totals(before: int | None = None) -> DataFrame:
+        """The totals after the last micro-batch, or after the last one before ``before``."""
+        stored = _stored(spark, f"{root}/totals", schema)
+        stored = stored if before is None else stored.where(F.col("batch") < before)
+        return stored.groupBy("topic").agg(F.max_by("alert_count", "batch").alias("alert_count"))
+
     def add(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("alert_count"))
-        counts.write.mode("overwrite").parquet(f"{root}/per_batch/batch={batch_id}")
+        batch = delivered.unseen(batch, batch_id).persist()
+        new = batch.groupBy("topic").agg(F.count(F.lit(1)).alias("alert_count"))
+        both = totals(batch_id).unionByName(new).groupBy("topic").agg(F.sum("alert_count").alias("alert_count"))
+        both.write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
+        delivered.add(batch, batch_id)
+        batch.unpersist()
 
     S.run_foreach_batch(env, add, f"{root}/checkpoints/counts", "alert_counts")
-    try:
-        stored = spark.read.parquet(f"{root}/per_batch").groupBy("topic").agg(F.sum("alert_count").alias("alert_count"))
-    except Exception:
-        stored = spark.createDataFrame([], "topic string, alert_count bigint")
+    stored = totals()
     return topics.join(stored, "topic", "left").select(
         "topic", "processor", F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count")
     )
@@ -162,14 +186,12 @@ def run_late_ticks(spark: SparkSession, log: DataFrame, root: str, delay_seconds
     ticks = S.stream_ticks(log).where(F.col("event_time").isNotNull())
     marks_dir = f"{root}/max_event_time"
 
+    delivered = S.Delivered(spark, f"{root}/delivered")
+
     def report(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        before = None
-        try:
-            earlier = spark.read.parquet(marks_dir).where(F.col("batch") < batch_id)
-            before = earlier.agg(F.max("max_event_time").alias("m")).collect()[0]["m"]
-        except Exception:
-            before = None
+        batch = delivered.unseen(batch, batch_id).persist()
+        earlier = _stored(spark, marks_dir, "max_event_time timestamp, batch bigint").where(F.col("batch") < batch_id)
+        before = earlier.agg(F.max("max_event_time").alias("m")).collect()[0]["m"]
         if before is not None:
             wm = F.lit(before) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(delay_seconds)))
             late = batch.where(F.col("event_time") <= wm).select(
@@ -184,12 +206,11 @@ def run_late_ticks(spark: SparkSession, log: DataFrame, root: str, delay_seconds
             late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
         top = batch.agg(F.max("event_time").alias("max_event_time"))
         top.where(F.col("max_event_time").isNotNull()).write.mode("overwrite").parquet(f"{marks_dir}/batch={batch_id}")
+        delivered.add(batch, batch_id)
         batch.unpersist()
 
     S.run_foreach_batch(ticks, report, f"{root}/checkpoints/late", "late_ticks")
     schema = "partition int, offset bigint, symbol string, batch_id bigint, event_time timestamp, watermark timestamp, lateness_us bigint"
-    try:
-        late = spark.read.schema(schema).parquet(f"{root}/late")
-        return late.select("partition", "offset", "symbol", "batch_id", "event_time", "watermark", "lateness_us")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return _stored(spark, f"{root}/late", schema).select(
+        "partition", "offset", "symbol", "batch_id", "event_time", "watermark", "lateness_us"
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.sources.storage import is_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,8 +44,6 @@ def read_stream_table(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
-
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir)

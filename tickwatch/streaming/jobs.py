@@ -11,13 +11,16 @@ trigger instead.
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickwatch.operators.ticks import decode_log
-from tickwatch.operators.windows import PRICE_DECIMAL, exact_average
+from tickwatch.operators.windows import exact_average, exact_sum
 from tickwatch.session import ROCKSDB_PROVIDER, use_utc
+from tickwatch.sources.storage import exists
 from tickwatch.streaming.processors import (
     POINT_ALERT_SCHEMA,
     RUNNING_WINDOW_ALERT_SCHEMA,
@@ -76,12 +79,12 @@ def final_window_averages_stream(log: DataFrame, duration: str = "5 seconds", de
     ticks = ticks.withWatermark("event_time", delay).dropDuplicates(RECORD_ID + ["event_time"])
     return (
         ticks.groupBy("symbol", F.window("event_time", duration).alias("w"))
-        .agg(F.sum(F.col("price").cast(PRICE_DECIMAL)).alias("sum_price"), F.count(F.lit(1)).alias("data_points"))
+        .agg(exact_sum(F.col("price")).alias("sum_price"), F.sum("price").alias("float_sum"), F.count(F.lit(1)).alias("data_points"))
         .select(
             "symbol",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
-            exact_average(F.col("sum_price"), F.col("data_points")).alias("avg_price"),
+            exact_average(F.col("sum_price"), F.col("data_points"), F.col("float_sum")).alias("avg_price"),
             "data_points",
         )
     )
@@ -162,13 +165,53 @@ def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def dropped_by_watermark(q: StreamingQuery) -> int:
-    """Rows the query's watermarked operators dropped as late, over its recent progress."""
-    total = 0
-    for p in q.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that watermarked operators drop as late, over the whole run of the queries named ``name``."""
+
+    def __init__(self, name: str):
+        self.name, self.count, self.runs, self.ended = name, 0, set(), Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.runs.add(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId in self.runs:
+            self.count += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId in self.runs:
+            self.ended.set()
+
+
+class Delivered:
+    """What earlier micro-batches of a job delivered: the highest offset of each log partition.
+
+    Each micro-batch stores its own offsets under its id, so a repeated one
+    sees the same as the first time. Offsets rise along a partition.
+    """
+
+    SCHEMA = "topic string, partition int, upto bigint, batch bigint"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct records of the batch that no earlier one held."""
+        batch = batch.distinct()
+        if not exists(self.spark, self.path):
+            return batch
+        earlier = self.spark.read.schema(self.SCHEMA).parquet(self.path).where(F.col("batch") < batch_id)
+        upto = earlier.groupBy("topic", "partition").agg(F.max("upto").alias("_upto"))
+        joined = batch.join(upto, ["topic", "partition"], "left")
+        return joined.where("_upto is null or offset < 0 or offset > _upto").select(*batch.columns)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        upto = batch.groupBy("topic", "partition").agg(F.max("offset").alias("upto"))
+        upto.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
 def start_live(
