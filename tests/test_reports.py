@@ -11,7 +11,6 @@ from tickwatch.plans import feed as PF
 from tickwatch.plans import jobs as PJ
 from tickwatch.plans import ticks as PT
 from tickwatch.session import work_folder
-from tickwatch.sources.state import KeyedTable
 
 
 def _log(spark, folder, ticks):
@@ -41,19 +40,13 @@ def test_runs_and_reversals(spark, tmp_path):
 
 def test_state_table_merges_in_parts(spark, tmp_path):
     ticks = [("A", 10 + i, i) for i in range(6)] + [("B", 5, 3), ("B", 6, 1)]
-    d = _log(spark, tmp_path, ticks)
-    from tickwatch.plans.common import load_timed_ticks
-
-    all_ticks = load_timed_ticks(spark, d)
-    one = KeyedTable(spark, work_folder(spark, "state-one"), ["symbol"])
-    PJ.symbol_state_update(one, all_ticks)
-    parts = KeyedTable(spark, work_folder(spark, "state-parts"), ["symbol"])
-    PJ.symbol_state_update(parts, all_ticks.where("offset < 4"))
-    PJ.symbol_state_update(parts, all_ticks.where("offset >= 4"))
-    a = sorted(tuple(r) for r in one.read().collect())
-    b = sorted(tuple(r) for r in parts.read().collect())
-    assert a == b
-    assert {r["symbol"]: (r["last_price"], r["tick_count"]) for r in one.read().collect()} == {"A": (15.0, 6), "B": (5.0, 2)}
+    rows = message_rows([tick_payload(*t) for t in ticks])
+    state = work_folder(spark, "state")
+    # The log grows between runs, keeps what was read before and gets a copy of an old record.
+    for log in (rows[:4], rows[:4], [*rows, rows[2]], rows):
+        write_log(spark, tmp_path, "tick_messages", log)
+        found = {r["symbol"]: (r["last_price"], r["tick_count"]) for r in PJ.symbol_state_snapshot(spark, str(tmp_path), state).collect()}
+    assert found == {"A": (15.0, 6), "B": (5.0, 2)}
 
 
 def test_daily_runs_equal_whole_log(spark, tmp_path):

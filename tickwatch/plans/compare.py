@@ -15,6 +15,7 @@ from tickwatch.plans.batches import batch_observation_alerts
 from tickwatch.plans.common import ALERT_LOG, LIVE_ALERT_LOG, OFFSET_LOG, load_timed_ticks
 from tickwatch.plans.windows import window_alerts
 from tickwatch.session import use_utc
+from tickwatch.sources.storage import stored
 from tickwatch.sources.tables import read_table
 
 WINDOW_TOPICS = ("flink-windowed-alerts", "spark-windowed-alerts")
@@ -24,17 +25,22 @@ def _counts(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
 
 
+def located_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct timed ticks with their micro-batch, null past the last commit; decoded once and stored."""
+    ticks = distinct_records(load_timed_ticks(spark, data_dir))
+    return stored(B.assign_batches(ticks, read_table(spark, data_dir, OFFSET_LOG), how="left"), "located-ticks")
+
+
 def detector_comparison(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD, duration: str = DEFAULT_WINDOW
 ) -> DataFrame:
     """Per symbol: its tick count and how many alerts each of the four detectors raised.
 
-    The decoded ticks and their batch assignment are shared by the four
-    detectors; every count is a per-symbol aggregate, and the joins are on
-    one row per symbol.
+    The log is decoded once for the four detectors; every count is a
+    per-symbol aggregate, and the joins are on one row per symbol.
     """
-    ticks = distinct_records(load_timed_ticks(spark, data_dir))
-    batched = B.assign_batches(ticks, read_table(spark, data_dir, OFFSET_LOG))
+    ticks = located_ticks(spark, data_dir)
+    batched = ticks.where("batch_id is not null")
     per_tick = tick_alerts(tick_changes(ticks, threshold=threshold))
     per_batch = batch_observation_alerts(B.last_per_batch(batched), threshold)
     per_window = W.window_alerts(W.window_averages(ticks, duration), threshold)
@@ -58,11 +64,9 @@ def detector_overlap(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD, duration: str = DEFAULT_WINDOW
 ) -> DataFrame:
     """For each per-tick alert: did the per-batch and closed-window detectors alert there too?"""
-    ticks = distinct_records(load_timed_ticks(spark, data_dir))
-    batched = B.assign_batches(ticks, read_table(spark, data_dir, OFFSET_LOG))
-    alerts = tick_changes(ticks, threshold=threshold).where("is_alert").select("topic", "partition", "offset", "symbol", "event_time")
-    per_tick = B.assign_batches(alerts, read_table(spark, data_dir, OFFSET_LOG), how="left")
-    per_batch = batch_observation_alerts(B.last_per_batch(batched), threshold).select(
+    ticks = located_ticks(spark, data_dir)
+    per_tick = tick_changes(ticks, threshold=threshold).where("is_alert")
+    per_batch = batch_observation_alerts(B.last_per_batch(ticks.where("batch_id is not null")), threshold).select(
         "symbol", "batch_id", F.lit(True).alias("in_batch_alerts")
     )
     per_window = W.window_alerts(W.window_averages(ticks, duration), threshold).select(

@@ -1,10 +1,10 @@
 """Whole jobs: read a log, quarantine bad records, detect, and publish alert messages to sinks.
 
-A job writes each of its outputs to its own folder below ``out_dir`` with
-overwrite semantics: Spark's commit protocol publishes a folder only when all
-its tasks succeeded, and a rerun over the same input rewrites the same rows,
-so a restarted job neither repeats nor loses alerts. The continuous versions
-in :mod:`tickwatch.streaming` keep the same guarantee with a checkpoint.
+An alert job keeps its progress below ``out_dir``. Each run decodes only what
+the log has gained since the last one, and publishes only alerts that no
+earlier run has published. Parts that a broken run left unfinished are ignored,
+so a restarted job neither repeats nor loses alerts. A published alert stays as
+it was sent, even if later arrivals would change its values.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch import DEFAULT_THRESHOLD, DEFAULT_WINDOW
 from tickwatch.functions.encode import point_alert_json, tick_json, window_alert_json
 from tickwatch.functions.text import iso_text
+from tickwatch.operators import batches as B
 from tickwatch.operators import ticks as T
-from tickwatch.operators.windows import running_window_alerts as running_alerts
-from tickwatch.plans import batches as PB
-from tickwatch.plans import windows as PW
-from tickwatch.plans.common import decoded_log, load_timed_ticks
+from tickwatch.operators import windows as W
+from tickwatch.plans.batches import batch_observation_alerts
+from tickwatch.plans.common import OFFSET_LOG, load_timed_ticks, tick_log
 from tickwatch.session import use_utc, work_folder
 from tickwatch.sources.messages import MESSAGE_LOG_SCHEMA
-from tickwatch.sources.state import KeyedTable
+from tickwatch.sources.state import AppendedTable, KeyedTable
 from tickwatch.sources.storage import subfolders
+from tickwatch.sources.tables import read_table
 
 POINT_TOPIC = "flink-alerts"
 BATCH_TOPIC = "spark-alerts"
@@ -34,15 +36,32 @@ TICK_TOPIC = "stock-data"
 JSON_LINES = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write every distinct invalid or untimed tick record with its reason."""
-    rejected = T.distinct_records(decoded_log(spark, data_dir, keep="rejected")).select(
-        "topic", "partition", "offset", "sent_at", "reason", "payload"
-    )
-    untimed = T.distinct_records(decoded_log(spark, data_dir, keep="valid").where(F.col("event_time").isNull())).select(
-        "topic", "partition", "offset", "sent_at", F.lit("bad_timestamp").alias("reason"), "payload"
-    )
-    rejected.unionByName(untimed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+def publish_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key isn't in the table at ``path`` yet; return the whole table."""
+    table = AppendedTable(rows.sparkSession, path)
+    sent = table.read()
+    return table.append(rows if sent is None else rows.join(sent.select(*key), key, "left_anti").select(*rows.columns))
+
+
+def take_in_ticks(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Decode the new part of the log once, quarantine its bad records and return all ticks so far.
+
+    Invalid and untimed records go to ``quarantine`` with their reason. Only
+    these keep their payload.
+    """
+    use_utc(spark)
+    decoded = AppendedTable(spark, f"{out_dir}/decoded")
+    log, earlier = tick_log(spark, data_dir), decoded.read()
+    if earlier is not None:
+        upto = earlier.groupBy("topic", "partition").agg(F.max("offset").alias("upto"))
+        log = log.join(upto, ["topic", "partition"], "left").where("upto is null or offset > upto")
+    untimed = F.when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
+    new = T.decode_log(log).withColumn("reason", F.coalesce("reason", untimed))
+    new = new.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    records = decoded.append(T.distinct_records(new))
+    rejected = records.where("reason is not null").select(*T.RECORD_ID, "sent_at", "reason", "payload")
+    publish_new(rejected, f"{out_dir}/quarantine", T.RECORD_ID)
+    return records.where("reason is null").select(*T.TICK_COLUMNS)
 
 
 def point_alert_rows(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
@@ -51,62 +70,53 @@ def point_alert_rows(spark: SparkSession, data_dir: str, threshold: float = 0.05
     return c.where("is_alert")
 
 
-def point_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each per-tick alert as the JSON message of the alert topics."""
-    a = point_alert_rows(spark, data_dir)
+def encoded_point_alerts(alerts: DataFrame) -> DataFrame:
     value = point_alert_json(
         F.col("symbol"), F.col("price"), F.col("previous_price"), F.col("change_percent"), F.col("raw_timestamp")
     )
-    return a.select("partition", "offset", value.alias("value"))
+    return alerts.select("partition", "offset", value.alias("value"))
 
 
-def _publish(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return df.sparkSession.read.parquet(f"{out_dir}/{name}")
+def point_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each per-tick alert as the JSON message of the alert topics."""
+    return encoded_point_alerts(point_alert_rows(spark, data_dir))
 
 
 def point_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode, quarantine, detect per tick and publish JSON alerts to the point-alert topic."""
-    use_utc(spark)
     out = out_dir or work_folder(spark, "point-alert-job")
-    quarantine(spark, data_dir, out)
-    alerts = point_alert_messages(spark, data_dir).select(
-        F.lit(POINT_TOPIC).alias("topic"), "partition", "offset", "value"
-    )
-    return _publish(alerts, out, "alerts")
+    found = T.tick_changes(take_in_ticks(spark, data_dir, out), threshold=DEFAULT_THRESHOLD).where("is_alert")
+    alerts = encoded_point_alerts(found).select(F.lit(POINT_TOPIC).alias("topic"), "partition", "offset", "value")
+    return publish_new(alerts, f"{out}/alerts", ["partition", "offset"])
 
 
 def batch_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode, quarantine, compare each symbol's last tick per micro-batch and publish JSON alerts."""
-    use_utc(spark)
     out = out_dir or work_folder(spark, "batch-alert-job")
-    quarantine(spark, data_dir, out)
-    a = PB.batch_alerts_full(spark, data_dir)
+    batched = B.assign_batches(take_in_ticks(spark, data_dir, out), read_table(spark, data_dir, OFFSET_LOG))
+    a = batch_observation_alerts(B.last_per_batch(batched), DEFAULT_THRESHOLD)
     value = point_alert_json(
         F.col("symbol"), F.col("current_price"), F.col("previous_price"), F.col("change_percent"), F.col("raw_timestamp")
     )
     alerts = a.select(F.lit(BATCH_TOPIC).alias("topic"), "symbol", "batch_id", value.alias("value"))
-    return _publish(alerts, out, "alerts")
+    return publish_new(alerts, f"{out}/alerts", ["symbol", "batch_id"])
 
 
 def closed_window_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode, quarantine, compare 5-second window averages and publish JSON window alerts."""
-    use_utc(spark)
     out = out_dir or work_folder(spark, "closed-window-alert-job")
-    quarantine(spark, data_dir, out)
-    a = PW.window_alerts(spark, data_dir)
+    a = W.window_alerts(W.window_averages(take_in_ticks(spark, data_dir, out), DEFAULT_WINDOW), DEFAULT_THRESHOLD)
     alerts = a.select(
         F.lit(WINDOW_TOPIC).alias("topic"), "symbol", "window_start", window_alert_json(a, "time_of_day").alias("value")
     )
-    return _publish(alerts, out, "alerts")
+    return publish_new(alerts, f"{out}/alerts", ["symbol", "window_start"])
 
 
 def running_window_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode, quarantine, compare running window averages after each micro-batch and publish JSON alerts."""
-    use_utc(spark)
     out = out_dir or work_folder(spark, "running-window-alert-job")
-    quarantine(spark, data_dir, out)
-    a = running_alerts(PB.running_window_averages(spark, data_dir), 0.05)
+    batched = B.assign_batches(take_in_ticks(spark, data_dir, out), read_table(spark, data_dir, OFFSET_LOG))
+    a = W.running_window_alerts(W.running_window_averages(batched, DEFAULT_WINDOW), DEFAULT_THRESHOLD)
     alerts = a.select(
         F.lit(RUNNING_WINDOW_TOPIC).alias("topic"),
         "symbol",
@@ -114,50 +124,42 @@ def running_window_alert_job(spark: SparkSession, data_dir: str, out_dir: str |
         "batch_id",
         window_alert_json(a, "full").alias("value"),
     )
-    return _publish(alerts, out, "alerts")
+    return publish_new(alerts, f"{out}/alerts", ["symbol", "window_start", "batch_id"])
+
+
+LOG_PART = ["symbol", "topic", "partition"]
 
 
 def symbol_state_update(table: KeyedTable, ticks: DataFrame) -> int:
-    """Merge a slice of ticks into the per-symbol state table: last price, last time, tick count.
+    """Merge a slice of ticks into the state table: last tick, tick count and last offset read.
 
-    The slice is first reduced to one row per symbol (a two-phase aggregate),
-    then combined with the stored rows: the later tick wins and counts add up,
-    so loading the log in several slices gives the same table as one load.
+    The table has a row per symbol and log partition. Its offset tells which
+    ticks were merged before, so a slice that is merged again, or a copy that
+    arrives later, counts once. New ticks are reduced to one row per key by a
+    two-phase aggregate and then combined with the stored rows.
     """
-    order = F.struct("event_time", "partition", "offset")
-    per_symbol = (
-        T.distinct_records(ticks)
-        .groupBy("symbol")
-        .agg(
-            F.max_by(F.struct("price", "event_time", "partition", "offset"), order).alias("_l"),
-            F.count(F.lit(1)).alias("tick_count"),
-        )
-        .select(
-            "symbol",
-            F.col("_l.price").alias("last_price"),
-            F.col("_l.event_time").alias("last_event_time"),
-            F.col("_l.partition").alias("last_partition"),
-            F.col("_l.offset").alias("last_offset"),
-            "tick_count",
-        )
+    ticks, stored = T.distinct_records(ticks), table.read()
+    if stored is not None:
+        ticks = ticks.join(stored.select(*LOG_PART, "read_upto"), LOG_PART, "left").where("read_upto is null or offset > read_upto")
+    new = ticks.select(
+        *LOG_PART, F.struct("event_time", "partition", "offset", "price").alias("last"), F.lit(1).cast("long").alias("tick_count"), F.col("offset").alias("read_upto")
     )
 
     def combine(df: DataFrame) -> DataFrame:
-        o = F.struct("last_event_time", "last_partition", "last_offset")
-        return df.groupBy("symbol").agg(
-            F.max_by(F.struct("last_price", "last_event_time", "last_partition", "last_offset"), o).alias("_l"),
-            F.sum("tick_count").alias("tick_count"),
-        ).select("symbol", "_l.*", "tick_count")
+        return df.groupBy(*LOG_PART).agg(*(f(c).alias(c) for f, c in ((F.max, "last"), (F.sum, "tick_count"), (F.max, "read_upto"))))
 
-    return table.merge(per_symbol, combine=combine)
+    return table.merge(combine(new), combine=combine)
 
 
 def symbol_state_snapshot(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Each symbol's last price and tick count, kept in a state table keyed by symbol."""
+    """Each symbol's last price and tick count, from a state table that each run brings up to date."""
     use_utc(spark)
-    table = KeyedTable(spark, table_dir or work_folder(spark, "symbol-state"), key=["symbol"])
+    table = KeyedTable(spark, table_dir or work_folder(spark, "symbol-state"), key=LOG_PART)
     symbol_state_update(table, load_timed_ticks(spark, data_dir))
-    return table.read().select("symbol", "last_price", "last_event_time", "tick_count")
+    per_symbol = table.read().groupBy("symbol").agg(F.max("last").alias("last"), F.sum("tick_count").alias("tick_count"))
+    return per_symbol.select(
+        "symbol", F.col("last.price").alias("last_price"), F.col("last.event_time").alias("last_event_time"), "tick_count"
+    )
 
 
 STAGED = "topic string, partition int, offset bigint, symbol string, price double, event_time timestamp, run int, day date"
@@ -270,5 +272,5 @@ def alert_sink_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or work_folder(spark, "alert-files")
     alerts = T.tick_alerts(point_alert_rows(spark, data_dir))
     alerts.write.mode("overwrite").parquet(f"{out}/parquet")
-    alerts.write.mode("overwrite").options(**JSON_LINES).json(f"{out}/json")
+    spark.read.schema(alerts.schema).parquet(f"{out}/parquet").write.mode("overwrite").options(**JSON_LINES).json(f"{out}/json")
     return spark.read.schema(alerts.schema).options(**JSON_LINES).json(f"{out}/json")

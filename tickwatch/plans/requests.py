@@ -121,18 +121,22 @@ def expand_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded_requests(validated_batch_requests(read_table(spark, data_dir, "batch_requests")))
 
 
-def summarized_expansion(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy("request_id", "symbol").agg(
-        F.count(F.lit(1)).alias("tick_count"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
+def summarized_requests(validated: DataFrame) -> DataFrame:
+    """What each accepted request expands to, worked out from the request itself."""
+    return validated.where("accepted").select(
+        "request_id",
+        "symbol",
+        F.col("num_events").cast("bigint").alias("tick_count"),
+        F.col("received_at").alias("first_event_time"),
+        F.timestamp_add("SECOND", F.col("num_events") - 1, F.col("received_at")).alias("last_event_time"),
         F.lit("complete").alias("status"),
     )
 
 
 def expansion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One completion record per accepted range request: tick count and time span."""
-    return summarized_expansion(expand_batch_requests(spark, data_dir))
+    use_utc(spark)
+    return summarized_requests(validated_batch_requests(read_table(spark, data_dir, "batch_requests")))
 
 
 def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +192,5 @@ def batch_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         "value", tick_json(F.col("symbol"), F.col("price"), iso_text(F.col("event_time")))
     )
     ticks.write.mode("overwrite").parquet(f"{out}/messages")
-    published = spark.read.parquet(f"{out}/messages")
-    summarized_expansion(published).write.mode("overwrite").parquet(f"{out}/summary")
-    return published
+    summarized_requests(v).write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/messages")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwatch.session import work_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,3 +28,10 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(target):
         return []
     return [s.getPath().getName() for s in system.listStatus(target) if s.isDirectory()]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once and written to a new folder on the shared storage."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
