@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.tables import read_table
+from tickwatch.llm.tables import kept, read_table
 from tickwatch.llm.tokens import tokenizer_file, word_encoder, word_lists
 from tickwatch.llm.words import text_chunks
 
@@ -45,8 +45,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     lower row and add ``docs_over`` tokens for each step above it.
 
     Sums run inside bands of lengths and over one row per band, so no task
-    needs the whole histogram.
+    needs the whole histogram. It is stored first, as it is read twice.
     """
+    histogram = kept(histogram)
     tokens = F.col("n_tokens") * F.col("n_docs")
     banded = histogram.withColumn("band", F.floor(F.col("n_tokens") / BAND))
     bands = banded.groupBy("band").agg(F.sum("n_docs").alias("band_docs"), F.sum(tokens).alias("band_tokens"))
