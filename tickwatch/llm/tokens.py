@@ -96,10 +96,11 @@ def word_encoder(definition: str) -> TextEncoder:
         if not found:
             return [word]
         letters = found[1].lower() if lowers else found[1]
-        return [letters, found[2]] if found[2] else [letters]
+        # A word that is its own part is the same string in both memories.
+        return [letters, found[2]] if found[2] else [word if letters == word else letters]
 
-    parts = TextEncoder(encode_words, limit=1_000_000)
-    return TextEncoder(lambda words: parts.encode([split(w) for w in words]), limit=1_000_000)
+    parts = TextEncoder(encode_words, limit=600_000)
+    return TextEncoder(lambda words: parts.encode([split(w) for w in words]), limit=600_000)
 
 
 def word_lists(texts: list[str]) -> list[list[str]]:

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class WordCache(dict):
@@ -39,15 +40,13 @@ def text_chunks(
     A null text counts as empty. One longer text makes a slice of its own.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > chars:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        texts = batch.column(column)
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = done = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(ends, done + chars, "right")))
+            yield batch.slice(start, end - start), [t or "" for t in texts.slice(start, end - start).to_pylist()]
+            start, done = end, ends[end - 1]
 
 
 def offsets(lengths: Iterable[int]) -> np.ndarray:
