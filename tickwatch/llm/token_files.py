@@ -101,7 +101,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int)
     width = id_width(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = word_encoder(definition), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(definition, remember=1_000_000), TaskContext.get().partitionId()
         rows: list[pa.RecordBatch] = []
 
         def parts() -> Iterator[bytes]:

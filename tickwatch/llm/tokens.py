@@ -70,12 +70,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> TextEncoder:
+def word_encoder(definition: str, remember: int = 600_000) -> TextEncoder:
     """Encoder for a tokenizer of the ``tokenizers`` library, given its JSON definition.
 
     It must drop white space and split there, and between letters and
     punctuation, as tokenizers with word ends do. New words are first looked up
-    by these parts, which are far fewer.
+    by these parts, which are far fewer. ``remember`` words are kept, in about
+    400 bytes each; with more of them fewer are encoded again.
     """
     from tokenizers import Tokenizer
 
@@ -99,8 +100,8 @@ def word_encoder(definition: str) -> TextEncoder:
         # A word that is its own part is the same string in both memories.
         return [letters, found[2]] if found[2] else [word if letters == word else letters]
 
-    parts = TextEncoder(encode_words, limit=600_000)
-    return TextEncoder(lambda words: parts.encode([split(w) for w in words]), limit=600_000)
+    parts = TextEncoder(encode_words, limit=remember)
+    return TextEncoder(lambda words: parts.encode([split(w) for w in words]), limit=remember)
 
 
 def word_lists(texts: list[str]) -> list[list[str]]:
