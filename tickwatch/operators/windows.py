@@ -94,7 +94,11 @@ def running_window_averages(batched_ticks: DataFrame, duration: str) -> DataFram
     Sums per (symbol, window, batch) are accumulated over the batches of that
     window only, so each group holds the few batches one window spans.
     """
-    s = window_sums(batched_ticks, duration, extra=["batch_id"])
+    return running_averages(window_sums(batched_ticks, duration, extra=["batch_id"]))
+
+
+def running_averages(s: DataFrame, *extra: str) -> DataFrame:
+    """Add up each window's sums over the batches so far; ``extra`` columns are passed on."""
     upto = Window.partitionBy("symbol", "window_start").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
@@ -106,17 +110,21 @@ def running_window_averages(batched_ticks: DataFrame, duration: str) -> DataFram
         "batch_id",
         exact_average(exact, F.sum("data_points").over(upto), F.sum("float_sum").over(upto)).alias("avg_price"),
         F.sum("data_points").over(upto).alias("data_points"),
+        *extra,
     )
 
 
-def running_window_alerts(running: DataFrame, threshold: float, bucket_seconds: int = 86400) -> DataFrame:
-    """Compare each update of a window average with the symbol's preceding update, even in one window."""
+def running_window_alerts(running: DataFrame, threshold: float, bucket_seconds: int = 86400, by_arrival: bool = False) -> DataFrame:
+    """Compare each update of a window average with the symbol's preceding update, even in one window.
+
+    Updates are ordered by window and then batch, or the other way round with ``by_arrival``.
+    """
     p = with_previous(
         running,
         key=["symbol"],
-        order=["window_start", "batch_id"],
+        order=["batch_id", "window_start"] if by_arrival else ["window_start", "batch_id"],
         carry=["avg_price"],
-        bucket=time_bucket(F.col("window_start"), bucket_seconds),
+        bucket=F.col("batch_id") if by_arrival else time_bucket(F.col("window_start"), bucket_seconds),
     )
     return p.where(is_move(F.col("avg_price"), F.col("previous_avg_price"), threshold)).select(
         "symbol",

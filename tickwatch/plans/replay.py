@@ -24,16 +24,17 @@ from tickwatch.sources.tables import read_table
 ARRIVALS = 4
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, str], DataFrame], arrivals: int = ARRIVALS) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, str], DataFrame], arrivals: int = ARRIVALS, uncommitted: bool = True) -> DataFrame:
     """Run ``job(stream, folder)`` after each arrival and return its last result.
 
-    Records that no recorded micro-batch covers yet come with the last arrival.
+    Records that no recorded micro-batch covers yet come with the last arrival,
+    or not at all without ``uncommitted``.
     """
     root = work_folder(spark, name)
     log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
     batches = (offsets.agg(F.max("batch_id")).first()[0] or 0) + 1
     step = F.coalesce(F.floor(F.col("batch_id") * arrivals / batches), F.lit(arrivals - 1)).alias("arrival")
-    assign_batches(log, offsets, how="left").select(*log.columns, step).write.partitionBy("arrival").parquet(f"{root}/arriving")
+    assign_batches(log, offsets, how="left" if uncommitted else "inner").select(*log.columns, step).write.partitionBy("arrival").parquet(f"{root}/arriving")
     arriving = spark.read.schema(f"{log._jdf.schema().toDDL()}, arrival int").parquet(f"{root}/arriving")
     for k in range(arrivals):
         arriving.where(F.col("arrival") == k).select(*log.columns).write.parquet(f"{root}/source/arrival={k}")
