@@ -21,6 +21,20 @@ WORDS_AT_ONCE = 20_000
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%$&*#]+)?")
 
 
+class Growing:
+    """An array that is seldom copied when values are added at its end."""
+
+    def __init__(self, dtype):
+        self.values, self.size = np.empty(1 << 16, dtype), 0
+
+    def add(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self.values):
+            self.values = np.concatenate((self.values[: self.size], np.empty(2 * end - self.size, self.values.dtype)))
+        self.values[self.size : end] = new
+        self.size = end
+
+
 class TextEncoder:
     """Encodes lists of words; remembers each word's ids until it holds ``limit`` words.
 
@@ -34,7 +48,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids, self.starts, self.counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids, self.starts, self.counts = Growing(np.int32), Growing(np.int64), Growing(np.int32)
 
     def _places(self, texts: list[list[str]]) -> np.ndarray:
         """Where the ids of each word of the texts are kept."""
@@ -44,20 +58,21 @@ class TextEncoder:
         if new := list(set(words).difference(self.index)):
             ids, counts = self.encode_words(new)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
-            self.ids, self.counts = np.concatenate((self.ids, ids.astype(np.int32))), np.concatenate((self.counts, counts))
+            self.starts.add(self.ids.size + np.cumsum(counts) - counts)
+            self.ids.add(ids)
+            self.counts.add(counts)
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, flat, and the number of ids of each text."""
         at = self._places(texts)
-        counts = self.counts[at]
-        return self.ids[ragged(self.starts[at], counts)], self._sums(texts, counts)
+        counts = self.counts.values[at]
+        return self.ids.values[ragged(self.starts.values[at], counts)], self._sums(texts, counts)
 
     def lengths(self, texts: list[list[str]]) -> np.ndarray:
         """The number of ids of each text."""
         at = self._places(texts)
-        return self._sums(texts, self.counts[at])
+        return self._sums(texts, self.counts.values[at])
 
     @staticmethod
     def _sums(texts: list[list[str]], counts: np.ndarray) -> np.ndarray:
