@@ -49,13 +49,9 @@ ENDS = {
     "th": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
 }
 NOT_ARTICLE = frozenset("nav footer aside form button head".split())
-NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog alertdialog menu menubar toolbar".split())
-NOT_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|header|masthead|"
-    r"cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|"
-    r"related|recommended|comments?|commentlist|respond|disqus|replies|widget|toolbar|pagination|pager|search)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog menu menubar toolbar".split())
+# Whole class names and ids of parts whose text can differ on each page. What is the same on all pages is left to the host's wrapper.
+NOT_ARTICLE_NAMES = frozenset("ad ads advert advertisement adsbygoogle sponsored sidebar navbar breadcrumb breadcrumbs pagination comments".split())
 ARTICLE = frozenset(["article", "main"])
 
 
@@ -89,19 +85,21 @@ def hidden(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes:
         return False
     for name, *values in ATTRIBUTES.findall(attributes):
-        value = "".join(values)
-        if value.lower() in NOT_ARTICLE_ROLES if name.lower() == "role" else NOT_ARTICLE_NAMES.search(value):
+        if not (NOT_ARTICLE_ROLES if name.lower() == "role" else NOT_ARTICLE_NAMES).isdisjoint("".join(values).lower().split()):
             return True
     return False
 
 
-def read_page(html: str) -> Page:
+def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
     """Build the tree. Elements left open are closed where their parent or a like element requires it.
 
-    Text of elements that are no part of an article is skipped.
+    Text of elements that are no part of an article is skipped, unless they
+    hold an article or main element. Those are known by where they start once
+    the page has been read, and it is then read again with these ``holders``.
     """
     page = Page()
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, node, skipped
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, -1)]  # tag, node, skipped, start if it is no part of an article
+    found_holders: set[int] = set()
     parts: list[str] = []
     at = 0
 
@@ -148,11 +146,16 @@ def read_page(html: str) -> Page:
             flush()
         if tag in VOID:
             continue
-        _, node, skipped = stack[-1]
-        skipped = skipped or hidden(tag, found[4], any(t in ARTICLE for t, *_ in stack))
+        _, node, skipped, _ = stack[-1]
+        if tag in ARTICLE:
+            found_holders.update(start for *_, start in stack if start >= 0)
+        start = found.start() if found.start() not in holders and hidden(tag, found[4], any(t in ARTICLE for t, *_ in stack)) else -1
+        skipped = skipped or start >= 0
         if tag in BLOCKS and not skipped:
             node = page.child(node, tag)
-        stack.append((tag, node, skipped))
+        stack.append((tag, node, skipped, start))
+    if found_holders:
+        return read_page(html, frozenset(found_holders))
     if at < len(html) and not stack[-1][2]:
         parts.append(html[at:])
     flush()
