@@ -1,19 +1,20 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are filled from one template. Each page is reduced to the
-tree of its block elements, where siblings of one kind are one node. Simple tree
-matching aligns the trees of a host with its most frequent one. A node whose
-text is the same on all pages belongs to the template; nodes that vary are slots,
-and the wrapper of a host says which slot holds the article. A page is then
-aligned with the wrapper, and its text is read from that slot.
+tree of its block elements and texts, in which siblings are ordered nodes of
+their own. Texts that stand in the same place on several pages of a host belong
+to its template. The host's wrapper is the tree of these texts, taken from the page
+that has the most of them. Simple tree matching aligns each page with the
+wrapper: texts that agree are template, and all others fill slots. The article's
+slot is the article or main element whose texts vary the most.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 from tickwatch.llm.tables import kept, read_table, small
 from tickwatch.llm.words import text_chunks
 
-LEAST_PAGES = 10  # pages of a host that must agree before equal text counts as template
+LEAST_PAGES = 10  # pages of a host that must have a text before it counts as template
 # Comments, elements whose content is no text, declarations, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|math|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -57,25 +58,37 @@ ARTICLE = frozenset(["article", "main"])
 
 @dataclass
 class Page:
-    """The tree of a page: for each node its depth and label in document order, and the blocks of text."""
+    """The tree of a page in document order: for each node its parent, code and text.
+
+    Elements have no text; each block of text is a leaf. The code of an element
+    stands for its tag and those around it, and is odd for article and main
+    elements. The code of a text also stands for the text and for how many
+    equal ones come before it, so no two texts of a page share a code.
+    """
 
     parents: list[int] = field(default_factory=lambda: [-1])
-    labels: list[str] = field(default_factory=lambda: ["page"])
-    children: list[dict[str, int]] = field(default_factory=lambda: [{}])
-    blocks: list[tuple[int, str]] = field(default_factory=list)  # node, text
+    codes: list[int] = field(default_factory=lambda: [0])
+    texts: list[str] = field(default_factory=lambda: [""])
+    copies: dict[int, int] = field(default_factory=dict)
+
+    def add(self, parent: int, code: int, text: str = "") -> int:
+        self.parents.append(parent)
+        self.codes.append(code)
+        self.texts.append(text)
+        return len(self.codes) - 1
+
+    def add_element(self, parent: int, tag: str) -> int:
+        return self.add(parent, path_code(self.codes[parent], tag) | (tag in ARTICLE))
 
-    def child(self, node: int, label: str) -> int:
-        found = self.children[node].get(label)
-        if found is None:
-            found = self.children[node][label] = len(self.labels)
-            self.parents.append(node)
-            self.labels.append(label)
-            self.children.append({})
-        return found
+    def add_text(self, parent: int, text: str) -> int:
+        code = path_code(self.codes[parent], " " + text)
+        copy = self.copies[code] = self.copies.get(code, -1) + 1
+        return self.add(parent, path_code(code, str(copy)) if copy else code, text)
 
-    def shape(self) -> str:
-        """The tree as text; equal trees give equal texts. Nodes keep their numbers."""
-        return "|".join(f"{p}>{label}" for p, label in zip(self.parents, self.labels, strict=True))
+
+def path_code(parent: int, label: str) -> int:
+    """An even number below 2 ** 63 for a label below the parent's code."""
+    return xxh64_intdigest(label, parent) >> 1 & ~1
 
 
 def hidden(tag: str, attributes: str, in_article: bool) -> bool:
@@ -108,7 +121,7 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
             text = " ".join(unescape("".join(parts)).split())
             parts.clear()
             if text:
-                page.blocks.append((stack[-1][1], text))
+                page.add_text(stack[-1][1], text)
 
     def close(index: int) -> None:
         if any(tag in BLOCKS for tag, *_ in stack[index:]):
@@ -152,7 +165,7 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
         start = found.start() if found.start() not in holders and hidden(tag, found[4], any(t in ARTICLE for t, *_ in stack)) else -1
         skipped = skipped or start >= 0
         if tag in BLOCKS and not skipped:
-            node = page.child(node, tag)
+            node = page.add_element(node, tag)
         stack.append((tag, node, skipped, start))
     if found_holders:
         return read_page(html, frozenset(found_holders))
@@ -162,34 +175,49 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
     return page
 
 
-@lru_cache(maxsize=20_000)
-def align(shape: str, wrapper: str) -> dict[int, int]:
-    """Simple tree matching: the most nodes of two trees that agree in label, order and parents."""
-    trees = []
-    for text in (shape, wrapper):
-        labels, children = [], []
-        for node in text.split("|"):
-            parent, label = node.split(">", 1)
-            labels.append(label)
-            children.append([])
-            if int(parent) >= 0:
-                children[int(parent)].append(len(labels) - 1)
-        trees.append((labels, children))
-    (a_labels, a_children), (b_labels, b_children) = trees
-
-    def match(a: int, b: int) -> tuple[int, list[tuple[int, int]]]:
-        if a_labels[a] != b_labels[b]:
-            return 0, []
-        best: list[tuple[int, list]] = [(0, [])] * (len(b_children[b]) + 1)
-        for x in a_children[a]:
-            row = [(0, [])]
-            for j, y in enumerate(b_children[b]):
-                size, pairs = match(x, y)
-                row.append(max((best[j][0] + size, best[j][1] + pairs), best[j + 1], row[j], key=lambda m: m[0]))
-            best = row
-        return best[-1][0] + 1, [(a, b), *best[-1][1]]
-
-    return dict(match(0, 0)[1])
+def align(parents: list[int], codes: list[int], wrapper_parents: list[int], wrapper_codes: list[int]) -> set[int]:
+    """Simple tree matching: the texts of a page that agree with the wrapper's in label, order and parents.
+
+    Finds the most nodes that agree, among those that are or hold equal texts.
+    Only pairs of such nodes are looked at, from the leaves up.
+    """
+    inner = set(wrapper_parents)
+    places = {code: node for node, code in enumerate(wrapper_codes) if node not in inner}
+    # For each pair of nodes, the pairs of their children that can be matched, each with its number of nodes.
+    below: dict[int, dict[int, list[tuple[int, int, int]]]] = defaultdict(lambda: defaultdict(list))
+    chosen: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+    for a in range(len(codes) - 1, 0, -1):
+        if a in below:
+            for b, pairs in below.pop(a).items():
+                chosen[a, b] = best = in_order(pairs)
+                below[parents[a]][wrapper_parents[b]].append((a, b, 1 + sum(p[2] for p in best)))
+        elif b := places.get(codes[a]):
+            below[parents[a]][wrapper_parents[b]].append((a, b, 1))
+    matched, todo = set(), in_order(below[0][0])
+    while todo:
+        a, b, _ = todo.pop()
+        if (a, b) in chosen:
+            todo.extend(chosen[a, b])
+        else:
+            matched.add(a)
+    return matched
+
+
+def in_order(pairs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The heaviest pairs that increase in both places."""
+    pairs = sorted(pairs)
+    if all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:], strict=False)):
+        return pairs
+    weights, before = [], []
+    for i, (a, b, weight) in enumerate(pairs):
+        last = max((j for j in range(i) if pairs[j][0] < a and pairs[j][1] < b), key=weights.__getitem__, default=-1)
+        weights.append(weight + (weights[last] if last >= 0 else 0))
+        before.append(last)
+    at, out = max(range(len(pairs)), key=weights.__getitem__), []
+    while at >= 0:
+        out.append(pairs[at])
+        at = before[at]
+    return out[::-1]
 
 
 def host_of(url: Column) -> Column:
@@ -197,101 +225,97 @@ def host_of(url: Column) -> Column:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host: ``host``, ``wrapper`` (a tree), ``fixed`` (its template nodes) and ``slot`` (the article's node).
+    """One row per host: ``host``, its wrapper's tree (``parents`` and ``codes``) and ``slot``, the code of the article's element.
 
-    All pages count. Tasks sum up their pages by host and tree before anything
-    is exchanged: for each node the number of pages, the smallest and the
-    largest hash of its text (equal if it never varies), and its length.
+    A text belongs to the template if at least LEAST_PAGES of the host have it.
+    A host without such texts has an empty wrapper.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, "html"):
-            seen: dict[tuple[str, str], list] = {}
-            for host, html in zip(batch.column("host").to_pylist(), texts, strict=True):
+        for batch, htmls in text_chunks(batches, "html"):
+            rows = []
+            for host, html in zip(batch.column("host").to_pylist(), htmls, strict=True):
                 page = read_page(html)
-                hashes, chars = [0] * len(page.labels), [0] * len(page.labels)
-                for node, text in page.blocks:
-                    hashes[node] = (hashes[node] * 31 + (xxh64_intdigest(text) >> 2)) & (1 << 62) - 1
-                    chars[node] += len(text)
-                now = np.array([hashes, hashes, chars])
-                old = seen.get(key := (host, page.shape()))
-                if old:
-                    old[0] += 1
-                    total = old[1]
-                    total[0], total[1], total[2] = np.minimum(total[0], now[0]), np.maximum(total[1], now[1]), total[2] + now[2]
-                else:
-                    seen[key] = [1, now]
-            rows = [{"host": h, "shape": s, "pages": n, "low": t[0], "high": t[1], "chars": t[2]} for (h, s), (n, t) in seen.items()]
+                key = xxh64_intdigest(np.array([c for c, t in zip(page.codes, page.texts, strict=True) if t], np.int64).tobytes()) >> 1
+                rows.append({"host": host, "page": key, "parents": page.parents, "codes": page.codes, "chars": list(map(len, page.texts))})
             yield pa.RecordBatch.from_pylist(rows, TREES)
 
-    found = pages.mapInArrow(measure, "host string, shape string, pages long, low array<long>, high array<long>, chars array<long>")
-    nodes = found.select("host", "shape", "pages", F.posexplode(F.arrays_zip("low", "high", "chars")).alias("node", "n"))
-    merged = nodes.groupBy("host", "shape", "node").agg(
-        F.sum("pages").alias("pages"), F.min("n.low").alias("low"), F.max("n.high").alias("high"), F.sum("n.chars").alias("chars")
-    )
-    trees = kept(merged)
-    common = trees.filter("node = 0").groupBy("host").agg(F.max_by("shape", F.struct("pages", "shape")).alias("wrapper"))
-    aligned = trees.join(small(kept(common)), "host")
+    trees = pages.mapInArrow(measure, "host string, page long, parents array<int>, codes array<long>, chars array<int>")
+    trees = kept(trees)
+    texts = trees.select("host", F.explode(F.arrays_zip("codes", "chars")).alias("t")).filter("t.chars > 0")
+    texts = texts.groupBy("host", F.col("t.codes").alias("code")).count().filter(F.col("count") >= LEAST_PAGES)
+    common = texts.groupBy("host").agg(F.collect_set("code").alias("common"))
+    common = small(kept(common))
+    fit = F.struct(F.size(F.array_intersect("codes", "common")).alias("texts"), -F.size("codes"), "page")
+    models = trees.join(common, "host").groupBy("host").agg(F.max_by(F.struct("parents", "codes", "common"), fit).alias("m"))
 
-    def to_wrapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = [align(s, w).get(n) for s, w, n in zip(*(batch.column(c).to_pylist() for c in ("shape", "wrapper", "node")), strict=True)]
-            yield batch.set_column(batch.schema.get_field_index("node"), "node", pa.array(nodes, pa.int32()))
-
-    columns = "host string, wrapper string, node int, pages long, low long, high long, chars long"
-    aligned = aligned.select("host", "wrapper", "node", "pages", "low", "high", "chars", "shape").mapInArrow(to_wrapper, columns + ", shape string")
-    facts = aligned.filter("node is not null").groupBy("host", "wrapper", "node").agg(
-        F.sum("pages").alias("pages"), (F.min("low") == F.max("high")).alias("same"), F.sum("chars").alias("chars")
-    )
-    fact = F.struct("node", "pages", "same", "chars")
-    hosts = facts.groupBy("host", "wrapper").agg(F.collect_list(fact).alias("facts"))
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [wrapper_of(r["host"], r["wrapper"], r["facts"]) for r in batch.to_pylist()]
+            rows = [{"host": r["host"], **wrapper_of(r["parents"], r["codes"], set(r["common"]))} for r in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, WRAPPERS)
 
-    return hosts.mapInArrow(decide, "host string, wrapper string, fixed array<int>, slot int")
-
-
-TREES = pa.schema([("host", pa.string()), ("shape", pa.string()), ("pages", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("low", "high", "chars"))])
-WRAPPERS = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("fixed", pa.list_(pa.int32())), ("slot", pa.int32())])
-
+    wrappers = kept(models.select("host", "m.*").mapInArrow(prune, "host string, wrapper_parents array<int>, wrapper_codes array<long>"))
 
-def wrapper_of(host: str, wrapper: str, facts: list[dict]) -> dict:
-    """Template nodes are those with one text on enough pages, if the host's pages vary at all.
-
-    The article's slot is the article or main element with the most text that
-    varies, or the whole page if there is none.
-    """
-    fixed = [f["node"] for f in facts if f["same"] and f["chars"] and f["pages"] >= LEAST_PAGES]
-    varying = {f["node"]: f["chars"] for f in facts if f["chars"] and f["node"] not in fixed}
-    tree = [node.split(">", 1) for node in wrapper.split("|")]
-    held = dict.fromkeys((i for i, (_, label) in enumerate(tree) if label in ARTICLE), 0)
-    for node, chars in (varying or {f["node"]: f["chars"] for f in facts}).items():
-        while node >= 0:
-            if node in held:
-                held[node] += chars
-            node = int(tree[node][0])
-    slot = max(held, key=lambda i: (held[i], -i), default=0)
-    return {"host": host, "wrapper": wrapper, "fixed": fixed if varying else [], "slot": slot if held.get(slot) else 0}
-
-
-def main_text(html: str, wrapper: str, fixed: list[int], slot: int) -> str:
-    """Blocks of the page in the wrapper's slot, without template nodes, one per line.
-
-    A page whose tree has no such slot gives its own article element, or all
-    of its text that isn't template.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: dict[tuple[str, int, int], int] = defaultdict(int)
+            columns = ("host", "parents", "codes", "chars", "wrapper_parents", "wrapper_codes")
+            for host, parents, codes, chars, *wrapper in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
+                for (code, depth), n in varying_chars(parents, codes, chars, *wrapper).items():
+                    held[host, code, depth] += n
+            yield pa.RecordBatch.from_pylist([{"host": h, "slot": c, "depth": d, "chars": n} for (h, c, d), n in held.items()], SLOTS)
+
+    aligned = trees.join(small(wrappers), "host", "left").select("host", "parents", "codes", "chars", "wrapper_parents", "wrapper_codes")
+    slots = aligned.mapInArrow(weigh, "host string, slot long, depth int, chars long").groupBy("host", "slot", "depth").agg(F.sum("chars").alias("chars"))
+    slots = slots.groupBy("host").agg(F.max_by("slot", F.struct("chars", -F.col("depth"), "slot")).alias("slot"))
+    return wrappers.join(slots, "host", "full")
+
+
+TREES = pa.schema([("host", pa.string()), ("page", pa.int64()), ("parents", pa.list_(pa.int32())), ("codes", pa.list_(pa.int64())), ("chars", pa.list_(pa.int32()))])
+WRAPPERS = pa.schema([("host", pa.string()), ("wrapper_parents", pa.list_(pa.int32())), ("wrapper_codes", pa.list_(pa.int64()))])
+SLOTS = pa.schema([("host", pa.string()), ("slot", pa.int64()), ("depth", pa.int32()), ("chars", pa.int64())])
+
+
+def wrapper_of(parents: list[int], codes: list[int], common: set[int]) -> dict:
+    """The page's tree with only the common texts and the elements that hold them."""
+    stays = [code in common for code in codes]
+    stays[0] = True
+    for node in range(len(codes) - 1, 0, -1):
+        stays[parents[node]] |= stays[node]
+    numbers, left = {-1: -1}, [node for node, stay in enumerate(stays) if stay]
+    for node in left:
+        numbers[node] = len(numbers) - 1
+    return {"wrapper_parents": [numbers[parents[node]] for node in left], "wrapper_codes": [codes[node] for node in left]}
+
+
+def varying_chars(parents: list[int], codes: list[int], chars: list[int], *wrapper: list[int] | None) -> dict[tuple[int, int], int]:
+    """Characters that are no template in each kind of article or main element, by its code and depth."""
+    template = align(parents, codes, *wrapper) if wrapper[0] else ()
+    held, depths = [0 if node in template else n for node, n in enumerate(chars)], [0] * len(codes)
+    for node in range(len(codes) - 1, 0, -1):
+        held[parents[node]] += held[node]
+    found: dict[tuple[int, int], int] = defaultdict(int)
+    for node in range(1, len(codes)):
+        depths[node] = depths[parents[node]] + 1
+        if codes[node] & 1 and held[node]:
+            found[codes[node], depths[node]] += held[node]
+    return found
+
+
+def main_text(html: str, wrapper_parents: list[int] | None = None, wrapper_codes: list[int] | None = None, slot: int | None = None) -> str:
+    """Texts of the page in the wrapper's slot, without those of the template, one per line.
+
+    A page that has no such slot gives its own article elements, or all of its
+    text that isn't template.
     """
     page = read_page(html)
-    to = align(page.shape(), wrapper)
-    roots = {node for node, w in to.items() if w == slot} if slot else set()
-    roots = roots or {i for i, label in enumerate(page.labels) if label in ARTICLE} or {0}
-    inside = [False] * len(page.labels)
-    for i, parent in enumerate(page.parents):
-        inside[i] = i in roots or parent >= 0 and inside[parent]
-    template = set(fixed)
-    return "\n".join(text for node, text in page.blocks if inside[node] and to.get(node) not in template)
+    template = align(page.parents, page.codes, wrapper_parents, wrapper_codes) if wrapper_parents else ()
+    roots = {node for node, code in enumerate(page.codes) if code == slot} if slot else set()
+    roots = roots or {node for node, code in enumerate(page.codes) if code & 1} or {0}
+    inside = [False] * len(page.codes)
+    for node, parent in enumerate(page.parents):
+        inside[node] = node in roots or parent >= 0 and inside[parent]
+    return "\n".join(text for node, text in enumerate(page.texts) if text and inside[node] and node not in template)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -304,12 +328,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, htmls in text_chunks(batches, "html"):
-            known = zip(*(batch.column(c).to_pylist() for c in ("wrapper", "fixed", "slot")), strict=True)
+            known = zip(*(batch.column(c).to_pylist() for c in ("wrapper_parents", "wrapper_codes", "slot")), strict=True)
             texts = [main_text(html, *wrapper) for html, wrapper in zip(htmls, known, strict=True)]
             lengths = pa.array(map(len, texts), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(small(wrappers), "host").select("page_id", "url", "html", "wrapper", "fixed", "slot")
+    joined = pages.join(small(wrappers), "host", "left").select("page_id", "url", "html", "wrapper_parents", "wrapper_codes", "slot")
     return joined.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
