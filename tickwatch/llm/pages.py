@@ -2,8 +2,8 @@
 
 Pages of one host are filled from one template. Each page is reduced to the
 tree of its block elements and texts, in which siblings are ordered nodes of
-their own. Texts that stand in the same place on several pages of a host belong
-to its template. The host's wrapper is the tree of these texts, taken from the page
+their own. Texts that stand in the same place on most pages of a host belong to
+its template. The host's wrapper is the tree of these texts, taken from the page
 that has the most of them. Simple tree matching aligns each page with the
 wrapper: texts that agree are template, and all others fill slots. The article's
 slot is the article or main element whose texts vary the most.
@@ -227,8 +227,9 @@ def host_of(url: Column) -> Column:
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: ``host``, its wrapper's tree (``parents`` and ``codes``) and ``slot``, the code of the article's element.
 
-    A text belongs to the template if at least LEAST_PAGES of the host have it.
-    A host without such texts has an empty wrapper.
+    Pages with the same texts in the same places count once. A text belongs to
+    the template if more than half of the host's pages have it, and at least
+    LEAST_PAGES. A host without such texts has an empty wrapper.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,10 +242,11 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, TREES)
 
     trees = pages.mapInArrow(measure, "host string, page long, parents array<int>, codes array<long>, chars array<int>")
-    trees = kept(trees)
+    trees = kept(trees.dropDuplicates(["host", "page"]))
+    totals = trees.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
     texts = trees.select("host", F.explode(F.arrays_zip("codes", "chars")).alias("t")).filter("t.chars > 0")
     texts = texts.groupBy("host", F.col("t.codes").alias("code")).count().filter(F.col("count") >= LEAST_PAGES)
-    common = texts.groupBy("host").agg(F.collect_set("code").alias("common"))
+    common = texts.join(small(kept(totals)), "host").filter("2 * count > pages").groupBy("host").agg(F.collect_set("code").alias("common"))
     common = small(kept(common))
     fit = F.struct(F.size(F.array_intersect("codes", "common")).alias("texts"), -F.size("codes"), "page")
     models = trees.join(common, "host").groupBy("host").agg(F.max_by(F.struct("parents", "codes", "common"), fit).alias("m"))
