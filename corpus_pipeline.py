@@ -18,7 +18,7 @@ from tickwatch.llm.tables import kept, read_table, small
 from tickwatch.llm.tokens import tokenizer_file
 from tickwatch.session import work_folder
 
-MANY_IDS = 2_000_000  # ids that may be sent to all tasks; more are joined by a shuffle
+MANY_IDS = 2_000_000  # row keys that may be sent to all tasks; more are joined by a shuffle
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +28,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.find_passages(rows, lexicon, "document").filter(toxicity.probability(lexicon) < 0.5).select("document.*")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row, stored so that it is the same whenever the rows are read.
+
+    Ids can be missing or repeated, so they don't tell rows apart.
+    """
+    return kept(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar_groups(docs, words_each=5, percent=80)
-    copies = kept(groups.filter("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(small(copies, MANY_IDS), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id."""
+    rows = with_row_key(docs)
+    groups = similar_groups(rows.select(F.col("row_key").alias("doc_id"), "text"), words_each=5, percent=80)
+    groups = kept(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    firsts = groups.groupBy("component_id").agg(first).select("first.row_key")
+    copies = kept(groups.join(firsts, "row_key", "left_anti").select("row_key"))
+    return rows.join(small(copies, MANY_IDS), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, with or without changed numbers and names."""
-    leaks = kept(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(small(leaks, MANY_IDS), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = kept(leaks.select(F.col("doc_id").alias("row_key")).distinct())
+    return rows.join(small(leaks, MANY_IDS), "row_key", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
