@@ -22,17 +22,21 @@ from tickwatch.session import work_folder
 from tickwatch.sources.tables import read_table
 
 ARRIVALS = 4
+LEAST_ARRIVALS = 6  # for detectors that compare one value per micro-batch
+BATCHES_EACH = 200  # recorded batches that one arrival brings to such a detector
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, str], DataFrame], arrivals: int = ARRIVALS, uncommitted: bool = True) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, str], DataFrame], arrivals: int | None = ARRIVALS, uncommitted: bool = True) -> DataFrame:
     """Run ``job(stream, folder)`` after each arrival and return its last result.
 
     Records that no recorded micro-batch covers yet come with the last arrival,
-    or not at all without ``uncommitted``.
+    or not at all without ``uncommitted``. Without a number of ``arrivals``, it
+    grows with the recorded micro-batches.
     """
     root = work_folder(spark, name)
     log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
     batches = (offsets.agg(F.max("batch_id")).first()[0] or 0) + 1
+    arrivals = arrivals or max(LEAST_ARRIVALS, -(-batches // BATCHES_EACH))
     step = F.coalesce(F.floor(F.col("batch_id") * arrivals / batches), F.lit(arrivals - 1)).alias("arrival")
     assign_batches(log, offsets, how="left" if uncommitted else "inner").select(*log.columns, step).write.partitionBy("arrival").parquet(f"{root}/arriving")
     arriving = spark.read.schema(f"{log._jdf.schema().toDDL()}, arrival int").parquet(f"{root}/arriving")
@@ -49,12 +53,12 @@ def stream_point_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch detector: each arrival's last tick per symbol against the stored one."""
-    return replay(spark, data_dir, "stream-batch-alerts", lambda log, root: run_point_alerts(spark, log, root, last_only=True))
+    return replay(spark, data_dir, "stream-batch-alerts", lambda log, root: run_point_alerts(spark, log, root, last_only=True), arrivals=None)
 
 
 def stream_running_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-window detector: window averages as they stand after each arrival."""
-    return replay(spark, data_dir, "stream-running-windows", lambda log, root: run_running_window_alerts(spark, log, root))
+    return replay(spark, data_dir, "stream-running-windows", lambda log, root: run_running_window_alerts(spark, log, root), arrivals=None)
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
