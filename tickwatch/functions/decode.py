@@ -80,7 +80,10 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-# A symbol given as a number keeps the digits as they were written.
+NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+# A symbol given as a number keeps the digits as they were written. The first match is the
+# object's own: quotes within its strings have a backslash, and other text comes after it.
 NUMERIC_SYMBOL = r'[{,]\s*"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
@@ -91,13 +94,14 @@ def _fields(o: Column) -> Column:
     sym_v = F.element_at(obj, F.lit("symbol"))
     price_v = F.element_at(obj, F.lit("price"))
     ts_v = F.element_at(obj, F.lit("timestamp"))
+    digits = F.when(variant_type(sym_v).rlike(NUMBER_TYPE), F.regexp_extract(o["payload"], NUMERIC_SYMBOL, 1))
     typed = F.struct(
         o["payload"].alias("payload"),
         o["utf8_ok"].alias("utf8_ok"),
         obj.isNull().alias("no_object"),
         F.exists(keys, lambda k: ~k.isin(*TICK_KEYS)).alias("unknown"),
         variant_type(sym_v).alias("sym_type"),
-        F.coalesce(F.nullif(F.regexp_extract(o["payload"], NUMERIC_SYMBOL, 1), F.lit("")), variant_text(sym_v)).alias("sym_text"),
+        F.coalesce(F.nullif(digits, F.lit("")), variant_text(sym_v)).alias("sym_text"),
         variant_type(price_v).alias("price_type"),
         variant_text(price_v).alias("price_text"),
         F.try_variant_get(price_v, "$", "double").alias("price_number"),
@@ -109,16 +113,15 @@ def _fields(o: Column) -> Column:
 
 
 def _reasoned(t: Column) -> Column:
-    number = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
     sym_ok = ((t["sym_type"] == "STRING") & (F.length(t["sym_text"]) > 0)) | F.coalesce(
-        t["sym_type"].rlike(number), F.lit(False)
+        t["sym_type"].rlike(NUMBER_TYPE), F.lit(False)
     )
     price = (
-        F.when(t["price_type"].rlike(number), t["price_number"])
+        F.when(t["price_type"].rlike(NUMBER_TYPE), t["price_number"])
         .when((t["price_type"] == "STRING") & t["price_text"].rlike(DECIMAL_TEXT), t["price_text"].try_cast("double"))
     )
     price_ok = is_finite(price) & (price > 0)
-    ts_ok = ~t["ts_present"] | (t["ts_type"] == "STRING") | F.coalesce(t["ts_type"].rlike(number), F.lit(False))
+    ts_ok = ~t["ts_present"] | (t["ts_type"] == "STRING") | F.coalesce(t["ts_type"].rlike(NUMBER_TYPE), F.lit(False))
     reason = (
         F.when(t["payload"].isNull(), F.lit("null_value"))
         .when(~t["utf8_ok"] | t["no_object"], F.lit("not_json"))

@@ -65,9 +65,14 @@ def assign_batches(records: DataFrame, offsets: DataFrame, width: int | None = N
     Records past the last commit belong to no batch yet: they are left out, or
     kept without a batch with ``how="left"``.
     """
-    iv = batch_intervals(offsets)
+    return in_intervals(records, batch_intervals(offsets), bucket_width(offsets) if width is None else width, how)
+
+
+def in_intervals(records: DataFrame, intervals: DataFrame, width: int | None = None, how: str = "inner") -> DataFrame:
+    """As :func:`assign_batches`, for the offset ranges of :func:`batch_intervals` or some of them."""
+    iv = intervals
     if width is None:
-        width = bucket_width(offsets)
+        width = max(1, int(iv.agg(F.avg(F.col("end_offset") - F.col("start_offset"))).first()[0] or 1))
     w = F.lit(width)
     spans = iv.select(
         *PARTITION_KEY,

@@ -26,12 +26,14 @@ from tickwatch.plans.jobs import BATCH_TOPIC, POINT_TOPIC, RUNNING_WINDOW_TOPIC,
 from tickwatch.plans.replay import replay
 from tickwatch.plans.requests import validated_tick_requests
 from tickwatch.session import use_utc, work_folder
+from tickwatch.sources.recorded import read_recorded_batches, records_between
 from tickwatch.sources.state import KeyedTable
-from tickwatch.sources.storage import stored
+from tickwatch.sources.storage import file_names, read_parts, stored
 from tickwatch.sources.tables import read_stream_table, read_table
-from tickwatch.streaming.jobs import Delivered, run_foreach_batch
+from tickwatch.streaming.jobs import Delivered, run_foreach_batch, run_until_idle
 
 DELAY_SECONDS = 2
+CATCH_UP_STEPS = 6
 CLOCKS = {"arrival": "sent_at", "payload": "event_time"}
 OPEN_WINDOW = ["symbol", "window_start", "window_end"]
 
@@ -63,37 +65,86 @@ class MicroBatch:
         return decoded.where("reason is null").select(*T.TICK_COLUMNS)
 
 
-def run_batch_alerts(spark: SparkSession, log: DataFrame, offsets: DataFrame, root: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def run_batch_alerts(
+    spark: SparkSession, log: DataFrame, offsets: DataFrame, root: str, upto: int | None = None, each: int = 1, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Compare each symbol's last tick of a recorded batch with that of its latest earlier one.
 
-    A micro-batch may bring several recorded batches. State: each symbol's last observation.
+    Reads the stored ``log`` in the batches of the offset log, ``each`` of them
+    per micro-batch, and stops after batch ``upto``. Called again with the same
+    ``root``, it goes on with the next batch. Neither changes the result.
+    State: each symbol's last observation, see :func:`batch_baselines`.
     """
-    delivered = Delivered(spark, f"{root}/delivered")
+    intervals = stored(B.batch_intervals(offsets), "batch-intervals")
+    last = intervals.agg(F.max("batch_id")).first()[0]
+    upto = last if upto is None else upto
 
-    def detect(rows: DataFrame, number: int) -> None:
+    def detect(numbers: DataFrame, number: int) -> None:
         batch = MicroBatch(spark, root, number)
-        new = delivered.unseen(rows, number)
-        last = B.last_per_batch(B.assign_batches(batch.ticks(new), offsets))
-        seen = batch.write("observations", batch.with_earlier("state", last))
-        newest = F.max_by(F.struct(*last.columns), "batch_id").alias("last")
+        first, end = numbers.agg(F.min("batch_id"), F.max("batch_id")).first()
+        read = intervals.where(F.col("batch_id").between(first, end))
+        new = B.in_intervals(batch.ticks(records_between(log, read)), read)
+        seen = batch.write("observations", batch.with_earlier("state", B.last_per_batch(T.distinct_records(new))))
+        newest = F.max_by(F.struct(*seen.columns), "batch_id").alias("last")
         batch.write("state", seen.groupBy("symbol").agg(newest).select("last.*"))
         found = batch_observation_alerts(seen, threshold)
         value = point_alert_json(*(F.col(c) for c in ("symbol", "current_price", "previous_price", "change_percent", "raw_timestamp")))
         batch.write("alerts", found.withColumns({"topic": F.lit(BATCH_TOPIC), "value": value}))
-        delivered.add(rows, number)
 
-    run_foreach_batch(log, detect, f"{root}/checkpoint", "batch_alert_service")
-    return spark.read.parquet(f"{root}/alerts")
+    if upto is not None:
+        run_until_idle(read_recorded_batches(spark, upto, each), detect, f"{root}/checkpoint", "batch_alert_service")
+    return read_parts(spark, f"{root}/alerts", BATCH_ALERTS)
+
+
+BATCH_ALERTS = (
+    "symbol string, batch_id bigint, previous_batch_id bigint, event_time timestamp, current_price double, "
+    "previous_price double, change_percent double, raw_timestamp string, topic string, value string"
+)
+BASELINES = "symbol string, batch_id bigint, partition int, offset bigint, event_time timestamp, price double, raw_timestamp string, tick_count bigint"
+
+
+def batch_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """What a stopped :func:`run_batch_alerts` remembers: each symbol's last tick and its batch.
+
+    Taken from the state that its last finished micro-batch left.
+    """
+    finished = [int(name) for name in file_names(spark, f"{root}/checkpoint/commits") if name.isdigit()]
+    if not finished:
+        return spark.createDataFrame([], BASELINES)
+    return spark.read.schema(BASELINES).parquet(f"{root}/state/batch={max(finished)}")
+
+
+def micro_batch_size(offsets: DataFrame) -> int:
+    """Recorded batches per micro-batch for a job that catches up with the whole log in a few steps."""
+    return (offsets.agg(F.max("batch_id")).first()[0] or 0) // CATCH_UP_STEPS + 1
 
 
 def stream_batch_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch detector as a service that reads the log in its recorded batches; equals the batch form."""
     use_utc(spark)
     offsets = read_table(spark, data_dir, OFFSET_LOG)
-    found = replay(spark, data_dir, "batch-service", lambda log, root: run_batch_alerts(spark, log, offsets, root), uncommitted=False)
+    found = run_batch_alerts(spark, read_table(spark, data_dir, TICK_LOG), offsets, work_folder(spark, "batch-service"), each=micro_batch_size(offsets))
     return found.select("symbol", "batch_id", "previous_batch_id", "event_time", "current_price", "previous_price", "change_percent")
 
 
+def stopped_job_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the per-batch job half-way and compare what it remembers with where the log stands.
+
+    One row per symbol: the remembered price and its batch, the latest price of
+    the log and the ticks that the job hasn't read. Reading changes nothing in
+    the job's folder, so the job can go on.
+    """
+    use_utc(spark)
+    log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
+    root, half = work_folder(spark, "stopped-job"), (offsets.agg(F.max("batch_id")).first()[0] or 0) // 2
+    run_batch_alerts(spark, log, offsets, root, upto=half, each=micro_batch_size(offsets))
+    remembered = batch_baselines(spark, root).select("symbol", F.col("price").alias("baseline_price"), F.col("batch_id").alias("baseline_batch_id"))
+    last = B.last_per_batch(T.distinct_records(B.assign_batches(load_timed_ticks(spark, data_dir), offsets)))
+    unread = F.sum(F.when(F.col("batch_id") > half, F.col("tick_count")).otherwise(0)).alias("unread_ticks")
+    now = last.groupBy("symbol").agg(F.max_by("price", "batch_id").alias("latest_price"), unread)
+    return now.join(remembered, "symbol", "left").select("symbol", "baseline_price", "baseline_batch_id", "latest_price", "unread_ticks")
+
+
 def run_running_windows(
     spark: SparkSession, log: DataFrame, offsets: DataFrame, root: str, duration: str = DEFAULT_WINDOW, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

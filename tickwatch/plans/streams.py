@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 from tickwatch.plans.common import ALERT_LOG, ALERT_TOPICS, TICK_LOG
 from tickwatch.plans.feed import ENVELOPE_COLUMNS, envelopes_of
 from tickwatch.session import work_folder
-from tickwatch.sources.storage import exists
+from tickwatch.sources.storage import read_parts
 from tickwatch.sources.tables import read_stream_table, read_table
 from tickwatch.streaming import jobs as S
 
 DECODED_COLUMNS = ["partition", "offset", "symbol", "price", "raw_timestamp", "event_time", "sent_at"]
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows that the micro-batches so far wrote below ``path``; none if there was no micro-batch."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare(spark)
     return read_stream_table(spark, data_dir, TICK_LOG)
@@ -131,7 +126,7 @@ def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.unpersist()
 
     S.run_foreach_batch(env, deliver, f"{root}/checkpoints/feed", "alert_feed")
-    return _stored(spark, f"{root}/feed", env.schema).select(*ENVELOPE_COLUMNS)
+    return read_parts(spark, f"{root}/feed", env.schema).select(*ENVELOPE_COLUMNS)
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +146,7 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def totals(before: int | None = None) -> DataFrame:
         """The totals after the last micro-batch, or after the last one before ``before``."""
-        stored = _stored(spark, f"{root}/totals", schema)
+        stored = read_parts(spark, f"{root}/totals", schema)
         stored = stored if before is None else stored.where(F.col("batch") < before)
         return stored.groupBy("topic").agg(F.max_by("alert_count", "batch").alias("alert_count"))
 
@@ -190,7 +185,7 @@ def run_late_ticks(spark: SparkSession, log: DataFrame, root: str, delay_seconds
 
     def report(batch: DataFrame, batch_id: int) -> None:
         batch = delivered.unseen(batch, batch_id).persist()
-        earlier = _stored(spark, marks_dir, "max_event_time timestamp, batch bigint").where(F.col("batch") < batch_id)
+        earlier = read_parts(spark, marks_dir, "max_event_time timestamp, batch bigint").where(F.col("batch") < batch_id)
         before = earlier.agg(F.max("max_event_time").alias("m")).collect()[0]["m"]
         if before is not None:
             wm = F.lit(before) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(delay_seconds)))
@@ -211,6 +206,6 @@ def run_late_ticks(spark: SparkSession, log: DataFrame, root: str, delay_seconds
 
     S.run_foreach_batch(ticks, report, f"{root}/checkpoints/late", "late_ticks")
     schema = "partition int, offset bigint, symbol string, batch_id bigint, event_time timestamp, watermark timestamp, lateness_us bigint"
-    return _stored(spark, f"{root}/late", schema).select(
+    return read_parts(spark, f"{root}/late", schema).select(
         "partition", "offset", "symbol", "batch_id", "event_time", "watermark", "lateness_us"
     )

@@ -30,6 +30,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in system.listStatus(target) if s.isDirectory()]
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; none if it doesn't exist."""
+    system, target = _locate(spark, path)
+    if not system.exists(target):
+        return []
+    return [s.getPath().getName() for s in system.listStatus(target) if s.isFile()]
+
+
+def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows that the runs so far wrote below ``path``; none if there was no run."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, computed once and written to a new folder on the shared storage."""
     path = work_folder(df.sparkSession, name)

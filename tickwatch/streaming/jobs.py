@@ -90,13 +90,18 @@ def final_window_averages_stream(log: DataFrame, duration: str = "5 seconds", de
     )
 
 
-def window_alerts_stream(log: DataFrame, threshold: float = 0.05, duration: str = "5 seconds", delay: str = "2 seconds") -> DataFrame:
-    """Closed-window alerts: final windows compared per symbol with the previous final window."""
-    return final_window_averages_stream(log, duration, delay).groupBy("symbol").transformWithStateInPandas(
-        statefulProcessor=WindowChangeProcessor(threshold),
+def window_alerts_stream(log: DataFrame, threshold: float = 0.05, duration_seconds: int = 5, delay: str = "2 seconds") -> DataFrame:
+    """Closed-window alerts: each window's average, once the watermark closes it, against the symbol's previous window.
+
+    Averages, timers and the comparison are one stateful step. Late ticks (at or
+    before the watermark) are dropped and counted in the query progress.
+    """
+    ticks = stream_ticks(log).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    return ticks.groupBy("symbol").transformWithStateInPandas(
+        statefulProcessor=WindowChangeProcessor(duration_seconds, threshold),
         outputStructType=WINDOW_ALERT_SCHEMA,
         outputMode="Append",
-        timeMode="None",
+        timeMode="EventTime",
     )
 
 
@@ -160,6 +165,16 @@ def run_foreach_batch(
     return q
 
 
+def run_until_idle(df: DataFrame, fn, checkpoint: str, name: str) -> None:
+    """Run ``fn`` on one micro-batch after another, as its source deals them out, until the source has no more."""
+    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+    query = _start(writer, df.sparkSession, None)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """A file sink's committed output (the sink's log lists only finished batches)."""
     return spark.read.schema(schema).parquet(path)
