@@ -88,8 +88,8 @@ def detector_overlap(
     )
 
 
-def received_window_alerts(log: DataFrame) -> DataFrame:
-    """Distinct ``topic``, ``symbol`` and ``window_start`` of the received window alerts that can be read.
+def window_alert_starts(log: DataFrame) -> DataFrame:
+    """``topic``, ``symbol``, ``window_start`` and ``timestamp`` of the received window alerts that can be read.
 
     A start without a date is the latest such time at or before the record's
     own timestamp.
@@ -99,7 +99,9 @@ def received_window_alerts(log: DataFrame) -> DataFrame:
     same_day = F.concat(F.date_format("timestamp", "yyyy-MM-dd "), F.col("start")).try_cast("timestamp")
     time_only = F.when(same_day > F.col("timestamp"), same_day - F.expr("interval 1 day")).otherwise(same_day)
     start = F.when(F.col("start").rlike("^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), time_only).otherwise(iso_to_utc(F.col("start")))
-    return read.select("topic", "symbol", start.alias("window_start")).where("symbol != '' and window_start is not null").distinct()
+    # The condition names the record's time, so that a stream's watermark also follows records that are left out.
+    readable = F.when(F.col("timestamp").isNotNull(), (F.col("symbol") != "") & F.col("window_start").isNotNull())
+    return read.select("topic", "symbol", start.alias("window_start"), "timestamp").where(readable)
 
 
 def window_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def window_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     use_utc(spark)
     logs = read_table(spark, data_dir, ALERT_LOG).unionByName(read_table(spark, data_dir, LIVE_ALERT_LOG))
-    received = received_window_alerts(logs.where(F.col("topic").isin(*WINDOW_TOPICS))).withColumn("received", F.lit(1))
+    received = window_alert_starts(logs.where(F.col("topic").isin(*WINDOW_TOPICS))).drop("timestamp").distinct().withColumn("received", F.lit(1))
     recomputed = window_alerts(spark, data_dir).select("symbol", "window_start", F.explode(F.lit(list(WINDOW_TOPICS))).alias("topic"))
     both = received.join(recomputed.withColumn("recomputed", F.lit(1)), ["topic", "symbol", "window_start"], "full")
     return both.groupBy("topic", F.to_date("window_start").alias("day")).agg(
