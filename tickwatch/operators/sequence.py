@@ -20,7 +20,7 @@ column, like a time bucket), so "previous in order" never crosses back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,11 +103,29 @@ def running_max(
     bucket: Column,
     out: str,
 ) -> DataFrame:
-    """``out`` = the maximum of ``value`` over the key's rows up to and including this one.
+    """``out`` = the maximum of ``value`` over the key's rows up to and including this one."""
+    return _running(df, key, order, value, bucket, out, F.max, F.greatest)
 
-    Same bucket split as :func:`with_previous`: a running maximum inside each
-    ``(key, bucket)``, raised by the maximum of all earlier buckets, which a
-    small window over one row per bucket provides.
+
+def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """``out`` = the sum of ``value`` (never null) over the key's rows up to and including this one."""
+    return _running(df, key, order, value, bucket, out, F.sum, lambda inside, before: inside + F.coalesce(before, F.lit(0)))
+
+
+def _running(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bucket: Column,
+    out: str,
+    total: Callable[[Column | str], Column],
+    join: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """A running total with the bucket split of :func:`with_previous`.
+
+    The running total inside each ``(key, bucket)`` is joined with the total of
+    all earlier buckets, which a small window over one row per bucket provides.
     """
     key = list(key)
     order = list(order)
@@ -115,14 +133,14 @@ def running_max(
     bucketed = df.withColumn("_bucket", bucket)
     b, unkeyed = _split_null_keys(bucketed.repartition(*part), part)
     keyed_rows, _ = _split_null_keys(bucketed, part)
-    per_bucket = keyed_rows.groupBy(*part).agg(F.max(value).alias("_top"))
+    per_bucket = keyed_rows.groupBy(*part).agg(total(value).alias("_top"))
     before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, F.max("_top").over(before).alias("_carry"))
+    carried = per_bucket.select(*part, total("_top").over(before).alias("_carry"))
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = b.join(carried, on=part, how="left")
     cols = [F.col(c) for c in df.columns]
     passed = unkeyed.select(*cols, F.col(value).alias(out))
-    running = F.greatest(F.max(value).over(inside), F.col("_carry"))
+    running = join(total(value).over(inside), F.col("_carry"))
     return joined.select(*cols, running.alias(out)).unionByName(passed)
 
 

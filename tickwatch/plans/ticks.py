@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwatch import DEFAULT_THRESHOLD
 from tickwatch.operators import ticks as T
-from tickwatch.operators.sequence import time_bucket, with_previous
+from tickwatch.operators.sequence import running_sum, time_bucket, with_previous
 from tickwatch.operators.runs import alert_runs
 from tickwatch.plans.common import TICK_LOG, decoded_log, load_timed_ticks
 from tickwatch.session import use_utc
@@ -187,6 +187,36 @@ def consecutive_alert_runs(spark: SparkSession, data_dir: str, min_length: int =
     return alert_runs(changes(spark, data_dir), min_length=min_length)
 
 
+def pump_and_dump_patterns(spark: SparkSession, data_dir: str, min_rises: int = 3, fall: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``min_rises`` or more rises of a symbol's price in a row, then a drop by ``fall`` at once.
+
+    Ticks that repeat the price before them don't count. Rises are counted
+    along each symbol in time buckets; a fall then only needs the count at the
+    symbol's latest tick before it that wasn't a rise, which is where the
+    pattern started. So no symbol is worked on as a whole by one task.
+    """
+    hour = time_bucket(F.col("event_time"), 3600)
+    price, before = F.col("price"), F.col("previous_price")
+    ticks = changes(spark, data_dir).select(*T.RECORD_ID, "symbol", "event_time", "price", "previous_price")
+    moves = ticks.where(before.isNull() | (price != before)).withColumn("rise", F.coalesce((price > before).cast("bigint"), F.lit(0)))
+    counted = running_sum(moves, ["symbol"], T.TICK_ORDER, "rise", hour, "rises")
+    turns = with_previous(counted.where("rise = 0"), ["symbol"], T.TICK_ORDER, ["event_time", "price", "rises"], hour, prefix="start_")
+    count = F.col("rises") - F.col("start_rises")
+    dropped = (price - before) / before
+    return turns.where((count >= min_rises) & (dropped <= -fall)).select(
+        "partition",
+        "offset",
+        "symbol",
+        F.col("start_event_time").alias("start_time"),
+        F.col("event_time").alias("fall_time"),
+        "start_price",
+        before.alias("peak_price"),
+        price.alias("fall_price"),
+        count.alias("rise_count"),
+        (dropped * 100.0).alias("fall_percent"),
+    )
+
+
 def alert_reversals(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
     """Alerts followed by the symbol's next alert in the other direction within ``within_seconds``."""
     a = tick_alerts(spark, data_dir)
