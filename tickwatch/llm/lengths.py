@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.tables import kept, read_table
-from tickwatch.llm.tokens import tokenizer_file, word_encoder, word_lists
-from tickwatch.llm.words import text_chunks
+from tickwatch.llm.tokens import tokenizer_file, word_encoder
+from tickwatch.llm.words import column_chunks
 
 BAND = 1024  # lengths whose running sums are taken in one group
 
@@ -27,8 +27,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str, text_column: str = "t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for _, texts in text_chunks(batches):
-            lengths, docs_of = np.unique(encoder.lengths(word_lists(texts)), return_counts=True)
+        for batch in column_chunks(batches):
+            lengths, docs_of = np.unique(encoder.column_lengths(batch.column("text")), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64()), pa.array(docs_of, pa.int64())], ["n_tokens", "n_docs"])
 
     texts = docs.select(docs[text_column].alias("text"))

@@ -219,7 +219,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(table_key: int, holder: Holder) -> TextEncoder:
-    return TextEncoder(PieceEncoder(holder.table).encode_words, limit=1_000_000)
+    return TextEncoder(PieceEncoder(holder.table).encode_words)
 
 
 class Holder:

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.tables import kept, read_table, small
-from tickwatch.llm.tokens import tokenizer_file, word_encoder, word_lists
-from tickwatch.llm.words import mix, offsets, text_chunks
+from tickwatch.llm.tokens import tokenizer_file, word_encoder
+from tickwatch.llm.words import column_chunks, mix, offsets
 from tickwatch.session import work_folder
 
 BUCKET_KEYS = 50_000  # documents in one index file, about
@@ -34,7 +34,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PerfectHash:
-    """Sends each of n distinct 64-bit keys to its own number below n."""
+    """Sends each of n distinct 64-bit keys to its own number below n.
+
+    Copies of a key share a number, and as many numbers at the end stay free.
+    """
 
     def __init__(self, levels: list[np.ndarray]):
         self.levels = levels
@@ -43,7 +46,7 @@ class PerfectHash:
 
     @classmethod
     def of(cls, keys: np.ndarray) -> PerfectHash:
-        levels = []
+        levels, keys = [], np.unique(keys)
         while len(keys):
             at = cls._places(keys, len(levels), 2 * len(keys))
             alone = np.bincount(at, minlength=2 * len(keys)) == 1
@@ -101,13 +104,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int)
     width = id_width(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = word_encoder(definition, remember=1_000_000), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(definition, remember=200_000_000), TaskContext.get().partitionId()
         rows: list[pa.RecordBatch] = []
 
         def parts() -> Iterator[bytes]:
             last, copy, position = object(), 0, 0
-            for batch, texts in text_chunks(batches):
-                ids, counts = encoder.encode(word_lists(texts))
+            for batch in column_chunks(batches):
+                ids, counts = encoder.encode_column(batch.column("text"))
                 ends = np.cumsum(counts)
                 yield np.insert(ids, ends, end_id).astype(f"<u{width}").tobytes()
                 copies = []

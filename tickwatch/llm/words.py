@@ -35,17 +35,20 @@ class WordCache(dict):
 def text_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", chars: int = CHUNK_CHARS
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches with about ``chars`` characters of text each, and their texts.
+    """The slices of :func:`column_chunks` and their texts. A null text counts as empty."""
+    for batch in column_chunks(batches, column, chars):
+        yield batch, [t or "" for t in batch.column(column).to_pylist()]
 
-    A null text counts as empty. One longer text makes a slice of its own.
-    """
+
+def column_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", chars: int = CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``chars`` characters of text each. One longer text makes a slice of its own."""
     for batch in batches:
         texts = batch.column(column)
         ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = done = 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(ends, done + chars, "right")))
-            yield batch.slice(start, end - start), [t or "" for t in texts.slice(start, end - start).to_pylist()]
+            yield batch.slice(start, end - start)
             start, done = end, ends[end - 1]
 
 
