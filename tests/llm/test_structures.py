@@ -72,3 +72,17 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_perfect_hash_numbers_each_key_once():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 5000).astype(np.uint64))
     assert sorted(PerfectHash.of(keys).numbers(keys).tolist()) == list(range(len(keys)))
+
+
+def test_large_components_take_part(spark):
+    rows = [(0, [300000.0, 1.0]), (1, [300000.0, 2.0]), (2, [1.0, 1.0]), (3, [1e30, -1e30]), (4, [None, 1.0]), (5, [float("inf"), 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.nearest(vectors, F.col("vec_id") == 0).collect()}
+    exact = lambda a, b: sum(int(x * 256) * int(y * 256) for x, y in zip(rows[a][1], rows[b][1], strict=True))
+    assert found == {(0, 1): (3, (1 << 63) - 1), (0, 2): (1, exact(0, 1)), (0, 3): (2, exact(0, 2))}
+
+
+def test_equal_keys_share_a_number():
+    keys = np.array([5, 7, 5, 9], np.uint64)
+    numbers = PerfectHash.of(keys).numbers(keys)
+    assert numbers[0] == numbers[2] and sorted(set(numbers.tolist())) == [0, 1, 2]

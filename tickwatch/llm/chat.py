@@ -62,9 +62,10 @@ def runs_of_replies(messages: DataFrame) -> DataFrame:
     links = messages.select("id", "parent")
     known = links.select(F.col("id").alias("parent"))
     single = links.filter("parent is not null").groupBy("parent").agg(F.count("*").alias("answers")).join(known, "parent")
-    back = links.join(single, "parent", "left").select(
-        "id", F.when(F.col("answers") == 1, F.col("parent")).alias("back"), F.lit(0).cast("long").alias("depth")
-    )
+    # Messages without a parent stay out of the join, where they would all meet in one task.
+    answers = links.filter("parent is not null").join(single, "parent", "left")
+    back = answers.select("id", F.when(F.col("answers") == 1, F.col("parent")).alias("back"))
+    back = back.unionByName(links.filter("parent is null").select("id", F.col("parent").alias("back")))
     # "back" is the furthest message seen so far; a head sees only itself.
     back = kept(back.select("id", F.coalesce("back", "id").alias("back"), F.when(F.col("back").isNull(), 0).otherwise(1).cast("long").alias("depth")))
     for _ in range(messages.count().bit_length() + 1):
@@ -89,13 +90,13 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     placed = messages.join(runs, "id").select("id", "parent", "tree", "score", "head", "depth")
     heads = placed.filter("id = head").select("head", F.col("parent").alias("up"))
     above = runs.select(F.col("id").alias("up"), F.col("head").alias("above"))
-    heads = kept(heads.join(above, "up", "left").select("head", "above"))
+    heads = kept(heads.filter("up is not null").join(above, "up").select("head", "above"))
     leaves = placed.select("id", "head").join(messages.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
 
     # Follow the runs upwards; "level" counts from the leaf.
     front = kept(leaves.select(F.col("id").alias("leaf"), "head"))
     found, level = front.withColumn("level", F.lit(0)), 0
-    while not (front := kept(front.join(heads.filter("above is not null"), "head").select("leaf", F.col("above").alias("head")))).isEmpty():
+    while not (front := kept(front.join(heads, "head").select("leaf", F.col("above").alias("head")))).isEmpty():
         level += 1
         found = found.union(front.withColumn("level", F.lit(level)))
     paths = found.join(placed, "head").select("leaf", "tree", "id", "score", F.struct(-F.col("level"), F.col("depth")).alias("place"))

@@ -11,7 +11,7 @@ one value of the question always for the same value of the document.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -104,14 +104,17 @@ class Index:
 def covered(item: tuple[int, list[str], np.ndarray], words: list[str], matches: list[tuple[int, int]]) -> tuple[float, bool]:
     """Share of the item's words that the matched windows hold, and whether any value was exchanged.
 
-    ``matches`` has pairs of positions, in the document and in the item. A
-    window that exchanges a value differently from earlier ones is left out.
+    ``matches`` has pairs of positions, in the document and in the item. Those
+    at one distance belong to one passage, and the passage with the most windows
+    goes first. A window that exchanges a value differently from earlier ones is
+    left out, so a similar sentence elsewhere doesn't hide the item.
     Placeholders alone are no evidence: half of what is held must be words.
     """
     _, own, template = item
     swapped: dict[str, str] = {}
     held: set[int] = set()
-    for p, j in matches:
+    passages = Counter(p - j for p, j in matches)
+    for p, j in sorted(matches, key=lambda m: (-passages[m[0] - m[1]], m)):
         new = {}
         for i in range(WIDTH):
             a, b = (re.sub(r"\W+", "", w).lower() for w in (own[j + i], words[p + i]))
@@ -158,7 +161,7 @@ def _matches(docs: DataFrame, index: Index, coverage: float) -> DataFrame:
                         found[doc, item].add((p, j))
             rows = []
             for (doc, item), matches in found.items():
-                share, changed = covered(index.items[item], words, sorted(matches))
+                share, changed = covered(index.items[item], words, list(matches))
                 if share >= coverage:
                     rows.append({"doc_id": batch.column("doc_id")[doc].as_py(), "item_id": index.items[item][0], "coverage": share, "changed": changed})
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)

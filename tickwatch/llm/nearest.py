@@ -20,7 +20,8 @@ from tickwatch.llm.tables import read_table
 IMPACTS = (64, 32, 16, 8, 4, 2, 1)  # least impact of each segment
 BLOCK = 10_000  # vectors, and queries, that one task searches
 QUERIES_AT_ONCE = 256
-LARGEST = float(1 << 26)  # scores of components below this fit 64 bits
+LARGEST = 1e150  # products of components below this are finite
+LONG = (1 << 63) - 1
 
 
 def vector_matrix(column: pa.ChunkedArray, scale: float, width: int) -> np.ndarray:
@@ -38,7 +39,7 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     bounds = (np.inf, *IMPACTS)
     segments = [np.where((size >= low) & (size < high), vectors, 0.0).T for high, low in zip(bounds, IMPACTS, strict=False)]
     rest = [np.sqrt((np.where(size < low, vectors, 0.0) ** 2).sum(axis=1)) for low in IMPACTS]
-    length = np.sqrt((queries**2).sum(axis=1))
+    length, whole = np.sqrt((queries**2).sum(axis=1)), np.sqrt((vectors**2).sum(axis=1))
     out = []
     for a in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries[a : a + QUERIES_AT_ONCE]
@@ -46,7 +47,8 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
         sums = np.zeros((len(some), len(ids)))
         for segment, left in zip(segments, rest, strict=True):
             sums += some @ segment
-            more = length[a : a + QUERIES_AT_ONCE, None] * left * (1 + 1e-9) + 1e-6
+            # The second part covers what sums of large numbers lose in rounding.
+            more = length[a : a + QUERIES_AT_ONCE, None] * (left * (1 + 1e-9) + whole * 1e-12) + 1e-6
             sure = np.where(own, -np.inf, sums - more)
             least = np.partition(sure, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(some), -np.inf)
             possible = (sums + more >= least[:, None]) & ~own
@@ -54,25 +56,34 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
                 break
         for i, query in enumerate(some):
             rows = np.flatnonzero(possible[i])
-            scores = vectors[rows].astype(np.int64) @ query.astype(np.int64)
+            scores = exact_products(vectors[rows], query)
             best = np.lexsort((ids[rows], -scores))[:k]
             out.append((rows[best], scores[best]))
     return out
 
 
+def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers. Those beyond 64 bits become the largest or smallest number that fits."""
+    if np.abs(vectors).max(initial=0) * np.abs(query).sum() < LONG / 2:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    whole = [int(x) for x in query]
+    sums = [sum(int(x) * y for x, y in zip(v, whole, strict=True)) for v in vectors]
+    return np.array([max(-LONG - 1, min(LONG, s)) for s in sums], np.int64)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:
     """The k highest inner products of each query row with all other rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``; components are floor(scale * x).
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer than k
     rows if there are fewer others. Rows without an id and vectors that are
-    null or hold null, infinite, NaN or absurdly large components take no part.
+    null or hold null, infinite or NaN components (or some above 10^150) take no part.
     Repeated rows count once. A shorter vector counts as ending in zeros.
 
     Blocks of vectors meet blocks of queries, so tasks stay of one size.
     """
     # NaN is greater than any number to Spark, so the comparison leaves it out too.
-    fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
+    fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < LARGEST / scale))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asks"))
     rows = rows.filter("vec_id is not null and vector is not null").filter(fine).distinct()
     size = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max(F.size("vector")).alias("width")).first()

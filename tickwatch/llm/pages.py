@@ -12,7 +12,7 @@ slot is the article or main element whose texts vary the most.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -30,7 +30,7 @@ LEAST_PAGES = 10  # pages of a host that must have a text before it counts as te
 # Comments, elements whose content is no text, declarations, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|math|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
@@ -49,7 +49,8 @@ ENDS = {
     "td": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
     "th": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
 }
-NOT_ARTICLE = frozenset("nav footer aside form button head".split())
+NOT_ARTICLE = frozenset("nav footer aside form button label head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog menu menubar toolbar".split())
 # Whole class names and ids of parts whose text can differ on each page. What is the same on all pages is left to the host's wrapper.
 NOT_ARTICLE_NAMES = frozenset("ad ads advert advertisement adsbygoogle sponsored sidebar navbar breadcrumb breadcrumbs pagination comments".split())
@@ -70,6 +71,7 @@ class Page:
     codes: list[int] = field(default_factory=lambda: [0])
     texts: list[str] = field(default_factory=lambda: [""])
     copies: dict[int, int] = field(default_factory=dict)
+    headings: set[int] = field(default_factory=set)
 
     def add(self, parent: int, code: int, text: str = "") -> int:
         self.parents.append(parent)
@@ -106,13 +108,19 @@ def hidden(tag: str, attributes: str, in_article: bool) -> bool:
 def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
     """Build the tree. Elements left open are closed where their parent or a like element requires it.
 
-    Text of elements that are no part of an article is skipped, unless they
-    hold an article or main element. Those are known by where they start once
-    the page has been read, and it is then read again with these ``holders``.
+    Text of elements that are no part of an article is skipped. If all articles
+    lie in such elements, the first one is read nevertheless, and if there is no
+    text at all, forms are. The elements around them are known by where they
+    start once the page has been read, and it is then read again with these
+    ``holders``.
     """
     page = Page()
-    stack: list[tuple[str, int, bool, int]] = [("", 0, False, -1)]  # tag, node, skipped, start if it is no part of an article
+    # Tag, node, whether it is skipped, its start if it is no part of an article, and whether it is in an article.
+    stack: list[tuple[str, int, bool, int, bool]] = [("", 0, False, -1, False)]
+    open_tags: Counter[str] = Counter()
     found_holders: set[int] = set()
+    forms: set[int] = set()
+    plain_article = False
     parts: list[str] = []
     at = 0
 
@@ -121,11 +129,14 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
             text = " ".join(unescape("".join(parts)).split())
             parts.clear()
             if text:
-                page.add_text(stack[-1][1], text)
+                node = page.add_text(stack[-1][1], text)
+                if next((tag for tag, *_ in reversed(stack) if tag in BLOCKS), "") in HEADINGS:
+                    page.headings.add(node)
 
     def close(index: int) -> None:
         if any(tag in BLOCKS for tag, *_ in stack[index:]):
             flush()
+        open_tags.subtract(tag for tag, *_ in stack[index:])
         del stack[index:]
 
     for found in MARKUP.finditer(html):
@@ -137,17 +148,16 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
             continue
         tag = tag.lower()
         if found[2]:
-            index = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if index:
-                close(index)
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         if tag == "br":
             parts.append(" ")
-        if tag in PARAGRAPH_ENDS:
+        if tag in PARAGRAPH_ENDS and open_tags["p"]:
             index = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
             if stack[index][0] == "p":
                 close(index)
-        if tag in ENDS:
+        if tag in ENDS and any(open_tags[t] for t in ENDS[tag][0]):
             own, limits = ENDS[tag]
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] in own:
@@ -159,20 +169,25 @@ def read_page(html: str, holders: frozenset[int] = frozenset()) -> Page:
             flush()
         if tag in VOID:
             continue
-        _, node, skipped, _ = stack[-1]
-        if tag in ARTICLE:
-            found_holders.update(start for *_, start in stack if start >= 0)
-        start = found.start() if found.start() not in holders and hidden(tag, found[4], any(t in ARTICLE for t, *_ in stack)) else -1
+        _, node, skipped, _, in_article = stack[-1]
+        if tag in ARTICLE and not skipped:
+            plain_article = True
+        elif tag in ARTICLE and not found_holders:
+            found_holders.update(s for *_, s, _ in stack if s >= 0)
+        start = found.start() if found.start() not in holders and hidden(tag, found[4], in_article) else -1
+        if start >= 0 and tag == "form" and not skipped:
+            forms.add(start)
         skipped = skipped or start >= 0
         if tag in BLOCKS and not skipped:
             node = page.add_element(node, tag)
-        stack.append((tag, node, skipped, start))
-    if found_holders:
-        return read_page(html, frozenset(found_holders))
+        stack.append((tag, node, skipped, start, in_article or tag in ARTICLE))
+        open_tags[tag] += 1
+    if found_holders and not plain_article:
+        return read_page(html, holders | found_holders)
     if at < len(html) and not stack[-1][2]:
         parts.append(html[at:])
     flush()
-    return page
+    return read_page(html, holders | forms) if forms and not any(page.texts) else page
 
 
 def align(parents: list[int], codes: list[int], wrapper_parents: list[int], wrapper_codes: list[int]) -> set[int]:
@@ -308,7 +323,8 @@ def main_text(html: str, wrapper_parents: list[int] | None = None, wrapper_codes
     """Texts of the page in the wrapper's slot, without those of the template, one per line.
 
     A page that has no such slot gives its own article elements, or all of its
-    text that isn't template.
+    text that isn't template. A heading that all pages share stays if text of
+    this page follows it.
     """
     page = read_page(html)
     template = align(page.parents, page.codes, wrapper_parents, wrapper_codes) if wrapper_parents else ()
@@ -317,7 +333,11 @@ def main_text(html: str, wrapper_parents: list[int] | None = None, wrapper_codes
     inside = [False] * len(page.codes)
     for node, parent in enumerate(page.parents):
         inside[node] = node in roots or parent >= 0 and inside[parent]
-    return "\n".join(text for node, text in enumerate(page.texts) if text and inside[node] and node not in template)
+    texts = [node for node, text in enumerate(page.texts) if text and inside[node]]
+    own = [node not in template for node in texts]
+    for i in range(len(texts) - 2, -1, -1):
+        own[i] |= own[i + 1] and texts[i] in page.headings
+    return "\n".join(page.texts[node] for node, stays in zip(texts, own, strict=True) if stays)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ position in one level are placed there, the others try again in the next.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,6 +31,7 @@ from tickwatch.llm.words import column_chunks, mix, offsets
 from tickwatch.session import work_folder
 
 BUCKET_KEYS = 50_000  # documents in one index file, about
+SLICE_IDS = 8_000_000  # ids of a file that one task reads
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,9 +71,16 @@ class PerfectHash:
         return out
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of its file system, by default Spark's, as pyarrow names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/(?!/)", "file:///", re.sub("^s3[an]:", "s3:", uri))
+
+
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
-    """A folder's file system and path, given as a URI or as a local path."""
-    return pafs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+    """The file system and path of a folder given as a URI."""
+    return pafs.FileSystem.from_uri(folder)
 
 
 def write_file(folder: str, name: str, parts: Iterator[bytes]) -> None:
@@ -99,6 +108,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int)
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    folder = full_uri(docs.sparkSession, folder)
     system, path = open_folder(folder)
     system.create_dir(path)
     width = id_width(definition)
@@ -170,8 +180,9 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
 
     Returns ``doc_id``, ``start`` (ids of all documents before), ``n_tokens``
     and ``ids`` as little-endian unsigned 32-bit integers. Keys that aren't
-    stored give no row.
+    stored give no row. Files are read in slices, so a task never holds a whole one.
     """
+    folder = full_uri(keys.sparkSession, folder)
     system, path = open_folder(folder)
     with system.open_input_stream(f"{path}/layout.txt") as file:
         buckets, width = map(int, file.read().split())
@@ -198,7 +209,8 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
 
     asked = keys.select("doc_id", key_hash().alias("key")).withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     places = asked.groupBy("bucket").applyInArrow(find, "doc_id long, shard int, position long, n_tokens long, start long")
-    return places.groupBy("shard").applyInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    places = places.withColumn("slice", F.floor(F.col("position") / SLICE_IDS))
+    return places.groupBy("shard", "slice").applyInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

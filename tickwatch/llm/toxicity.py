@@ -33,8 +33,9 @@ TELLING = 1.5  # log-odds that a word must have to count
 AGAIN = 50  # words within which a repeated word adds nothing
 MOST = 40.0  # evidence beyond which more makes no difference
 STEP = 0.05  # cost of a word that says nothing
-LEXICON = 200_000  # most telling words and stems that the classifier keeps
-CALIBRATION_ROWS = 50_000  # labelled documents, of those kept apart, that fit the last step
+DIFFERENT = 0.05  # least difference between the weights of a word and of its stem for the word to be kept
+MANY_STEMS = 500_000
+CALIBRATION_ROWS = 50_000  # labelled documents, of those kept apart, that fit the last step, about
 WORDS_AT_ONCE = 300_000
 
 
@@ -138,7 +139,8 @@ def learn(labelled: DataFrame, apart: Column) -> Lexicon:
     there is nothing to tell and every text gets the same probability.
     """
     labelled = labelled.filter("toxic is not null")
-    n = {r.toxic != 0: r.n for r in labelled.filter(~apart).groupBy((F.col("toxic") != 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
+    rows = labelled.groupBy((F.col("toxic") != 0).alias("toxic")).agg(F.count_if(~apart).alias("n"), F.count_if(apart).alias("apart")).collect()
+    n = {r.toxic: r.n for r in rows if r.n}
     if len(n) < 2:
         return Lexicon({}, {}, 0.0, 2.0 if n.get(True) else -2.0)
     base = n[True] / (n[True] + n[False])
@@ -148,15 +150,17 @@ def learn(labelled: DataFrame, apart: Column) -> Lexicon:
     stem = F.substring("word", 1, STEM)
     stems = counted.groupBy(stem.alias("stem")).agg(F.sum("toxic").alias("stem_toxic"), F.sum("clean").alias("stem_clean"))
     odds, telling = _log_odds(F.col("stem_toxic"), F.col("stem_clean"), F.lit(base), base)
-    stems = stems.withColumns({"stem_odds": odds, "stem_tells": telling})
+    stems = small(kept(stems.withColumns({"stem_odds": odds, "stem_tells": telling})), MANY_STEMS)
     share = (F.col("stem_toxic") + base) / (F.col("stem_toxic") + F.col("stem_clean") + 1)
     odds, telling = _log_odds(F.col("toxic"), F.col("clean"), F.least(share, F.lit(0.95)), base)
-    words = counted.withColumn("stem", stem).join(stems, "stem").select("word", "toxic", odds.alias("odds"), telling.alias("tells"), "stem_tells")
-    # Known words with a telling stem are kept too, as their own odds may be lower.
-    words = words.filter("tells or stem_tells").orderBy(F.desc("toxic"), "word").limit(LEXICON)
-    kin = stems.filter("stem_tells").orderBy(F.desc("stem_toxic"), "stem").limit(LEXICON)
+    words = counted.withColumn("stem", stem).join(stems, "stem").select("word", odds.alias("odds"), telling.alias("tells"), "stem_tells", "stem_odds")
+    # A word whose own weight is that of its stem needs no entry.
+    otherwise = F.when(F.col("stem_tells"), F.greatest("stem_odds", F.lit(0.0))).otherwise(0.0)
+    words = words.filter("tells or stem_tells").filter(F.abs(F.greatest("odds", F.lit(0.0)) - otherwise) >= DIFFERENT)
+    kin = stems.filter("stem_tells")
     lexicon = Lexicon({r.word: r.odds for r in words.collect()}, {r.stem: r.stem_odds for r in kin.collect()})
-    some = labelled.filter(apart).orderBy(F.xxhash64("text", "toxic")).limit(CALIBRATION_ROWS)
+    share = min(1.0, CALIBRATION_ROWS / max(1, sum(r.apart for r in rows)))
+    some = labelled.filter(apart).filter(F.pmod(F.xxhash64("text", "toxic"), F.lit(1_000_000)) < share * 1_000_000)
     measured = find_passages(some, lexicon, "toxic").select("evidence", F.col("toxic") != 0).collect()
     lexicon.slope, lexicon.offset = _fit_line(np.array([r[0] for r in measured]), np.array([r[1] for r in measured], float))
     return lexicon
