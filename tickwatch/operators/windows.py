@@ -136,3 +136,28 @@ def running_window_alerts(running: DataFrame, threshold: float, bucket_seconds:
         change_percent(F.col("avg_price"), F.col("previous_avg_price")).alias("change_percent"),
         "data_points",
     )
+
+
+def sliding_averages(hourly: DataFrame, hours: dict[str, int]) -> DataFrame:
+    """Averages over the last hours, at every full hour whose shortest period holds ticks.
+
+    ``hourly`` has the sums of :func:`window_sums` for one-hour windows, so each
+    tick is added up once however many periods overlap. ``hours`` maps a name to
+    a period's length. Returns ``symbol, hour`` and, per name, ``<name>_avg``,
+    ``<name>_sum`` (exact, or null for prices without one) and ``<name>_count``.
+    A symbol has one row per hour here, however many ticks it has.
+    """
+    sums = ["sum_price", "float_sum", "data_points"]
+    number = F.floor(F.unix_seconds("window_end") / 3600)
+    steps = F.explode(F.sequence(F.lit(0), F.lit(min(hours.values()) - 1))).alias("_step")
+    own = hourly.select("symbol", number.alias("_end"), *sums, steps)
+    own = own.select("symbol", (F.col("_end") + F.col("_step")).alias("_hour"), *(F.when(F.col("_step") == 0, F.col(c)).alias(c) for c in sums))
+    # An hour has sums of its own at most once; the other rows only say that it needs an average.
+    points = own.groupBy("symbol", "_hour").agg(*(F.max(c).alias(c) for c in sums))
+    out = [F.col("symbol"), F.timestamp_seconds(F.col("_hour") * 3600).alias("hour")]
+    for name, length in hours.items():
+        last = Window.partitionBy("symbol").orderBy("_hour").rangeBetween(1 - length, 0)
+        exact = F.when(F.count("sum_price").over(last) == F.count("data_points").over(last), F.try_sum("sum_price").over(last))
+        count = F.sum("data_points").over(last)
+        out += [exact_average(exact, count, F.sum("float_sum").over(last)).alias(f"{name}_avg"), exact.alias(f"{name}_sum"), count.alias(f"{name}_count")]
+    return points.select(*out)

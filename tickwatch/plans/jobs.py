@@ -102,10 +102,20 @@ def batch_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish_new(alerts, f"{out}/alerts", ["symbol", "batch_id"])
 
 
-def closed_window_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode, quarantine, compare 5-second window averages and publish JSON window alerts."""
+def closed_window_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, input_ended: bool = True) -> DataFrame:
+    """Decode, quarantine, compare 5-second window averages and publish JSON window alerts.
+
+    While the log still grows, pass ``input_ended=False``: windows that later
+    ticks could change are then held back until every log partition has ticks
+    from after their end. On a log in time order, a job run in parts thus
+    publishes what a single run does.
+    """
     out = out_dir or work_folder(spark, "closed-window-alert-job")
-    a = W.window_alerts(W.window_averages(take_in_ticks(spark, data_dir, out), DEFAULT_WINDOW), DEFAULT_THRESHOLD)
+    ticks = take_in_ticks(spark, data_dir, out)
+    a = W.window_alerts(W.window_averages(ticks, DEFAULT_WINDOW), DEFAULT_THRESHOLD)
+    if not input_ended:
+        front = ticks.groupBy("topic", "partition").agg(F.max("event_time").alias("t")).agg(F.min("t").alias("front"))
+        a = a.join(F.broadcast(front), F.col("window_end") <= F.col("front")).drop("front")
     alerts = a.select(
         F.lit(WINDOW_TOPIC).alias("topic"), "symbol", "window_start", window_alert_json(a, "time_of_day").alias("value")
     )
