@@ -29,7 +29,8 @@ SPACE = "▁"  # the character that stands for a space in pieces
 NEVER = np.int64(1 << 40)
 # A word takes its leading spaces along; line ends belong to no piece.
 WORDS = re.compile(r" *[^ \n]+| +|\n")
-WINDOW_CHARS = 400_000
+WINDOW_CHARS = 100_000  # text indexed at once
+REMEMBERED_BYTES = 75_000_000  # words and their ids, per worker
 
 
 @dataclass
@@ -219,7 +220,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(table_key: int, holder: Holder) -> TextEncoder:
-    return TextEncoder(PieceEncoder(holder.table).encode_words)
+    return TextEncoder(PieceEncoder(holder.table).encode_words, limit=REMEMBERED_BYTES)
 
 
 class Holder:
