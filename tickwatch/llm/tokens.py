@@ -81,7 +81,8 @@ class TextEncoder:
     def column_lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         words, at, bounds = column_words(texts)
-        return self._sums(self.counts.values[self._places(words)[at]], bounds)
+        at = self._places(words)[at]  # first, as new words may move the counts
+        return self._sums(self.counts.values[at], bounds)
 
     def _ids(self, at: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.counts.values[at]
