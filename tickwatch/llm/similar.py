@@ -205,15 +205,18 @@ def _candidate_clusters(described: DataFrame) -> DataFrame:
 
     At first each set is linked only with the smallest one that it shares a
     print with, which joins nearly all that belong together. The few prints
-    that still span several clusters then join these.
+    that still span several clusters then join these. A set that is the
+    smallest at all its prints may have no link at first and is its own cluster.
     """
 
     def smallest(rows: DataFrame) -> DataFrame:
         return rows.withColumn("a", F.min("label").over(Window.partitionBy("print"))).filter("a != label")
 
     first = smallest(described.select(F.col("key").alias("label"), F.explode("prints").alias("print")))
-    found = connected_components(first.groupBy(F.col("label").alias("b")).agg(F.min("a").alias("a")))
-    found = kept(found.select(F.col("node").alias("key"), F.col("component").alias("label")))
+    both = F.inline(F.array(F.struct(F.col("label").alias("b"), "a"), F.struct(F.col("a").alias("b"), "a")))
+    nearest = kept(first.select(both).groupBy("b").agg(F.min("a").alias("a")))
+    found = connected_components(nearest).withColumnRenamed("node", "b")
+    found = kept(nearest.join(found, "b", "left").select(F.col("b").alias("key"), F.coalesce("component", "b").alias("label")))
     again = described.join(small(found, 1_000_000), "key").select("label", F.explode("prints").alias("print"))
     wider = connected_components(smallest(again).select("a", F.col("label").alias("b")).distinct())
     wider = wider.select(F.col("node").alias("label"), F.col("component").alias("wider"))
