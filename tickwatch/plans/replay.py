@@ -19,24 +19,24 @@ from tickwatch.operators.batches import assign_batches
 from tickwatch.plans.common import OFFSET_LOG, TICK_LOG
 from tickwatch.plans.streams import run_late_ticks, run_point_alerts, run_running_window_alerts
 from tickwatch.session import work_folder
+from tickwatch.sources.storage import stored
 from tickwatch.sources.tables import read_table
 
 ARRIVALS = 4
-LEAST_ARRIVALS = 6  # for detectors that compare one value per micro-batch
-BATCHES_EACH = 200  # recorded batches that one arrival brings to such a detector
+BATCHES_EACH = 200  # recorded batches that make an arrival of their own worth while
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, str], DataFrame], arrivals: int | None = ARRIVALS, uncommitted: bool = True) -> DataFrame:
     """Run ``job(stream, folder)`` after each arrival and return its last result.
 
     Records that no recorded micro-batch covers yet come with the last arrival,
-    or not at all without ``uncommitted``. Without a number of ``arrivals``, it
-    grows with the recorded micro-batches.
+    or not at all without ``uncommitted``. Without a number of ``arrivals``, a
+    log with few recorded micro-batches comes in two and others in ARRIVALS.
     """
     root = work_folder(spark, name)
     log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
     batches = (offsets.agg(F.max("batch_id")).first()[0] or 0) + 1
-    arrivals = arrivals or max(LEAST_ARRIVALS, -(-batches // BATCHES_EACH))
+    arrivals = arrivals or max(2, min(ARRIVALS, batches // BATCHES_EACH))
     step = F.coalesce(F.floor(F.col("batch_id") * arrivals / batches), F.lit(arrivals - 1)).alias("arrival")
     assign_batches(log, offsets, how="left" if uncommitted else "inner").select(*log.columns, step).write.partitionBy("arrival").parquet(f"{root}/arriving")
     arriving = spark.read.schema(f"{log._jdf.schema().toDDL()}, arrival int").parquet(f"{root}/arriving")
@@ -51,14 +51,25 @@ def stream_point_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "stream-resume", lambda log, root: run_point_alerts(spark, log, root), arrivals=2)
 
 
+def all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset log with one more micro-batch, which reads what no recorded one has covered yet."""
+    log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
+    following = (offsets.agg(F.max("batch_id")).first()[0] or 0) + 1
+    rest = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    rest = rest.withColumns({"batch_id": F.lit(following), "committed_at": F.lit(None).cast("timestamp")})
+    return stored(offsets.unionByName(rest.select(*offsets.columns)), "all-batches")
+
+
 def stream_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch detector: each arrival's last tick per symbol against the stored one."""
-    return replay(spark, data_dir, "stream-batch-alerts", lambda log, root: run_point_alerts(spark, log, root, last_only=True), arrivals=None)
+    """Per-batch detector: each symbol's last tick of every recorded micro-batch against its last one before."""
+    offsets = all_batches(spark, data_dir)
+    return replay(spark, data_dir, "stream-batch-alerts", lambda log, root: run_point_alerts(spark, log, root, offsets), arrivals=None)
 
 
 def stream_running_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running-window detector: window averages as they stand after each arrival."""
-    return replay(spark, data_dir, "stream-running-windows", lambda log, root: run_running_window_alerts(spark, log, root), arrivals=None)
+    """Running-window detector: window averages as they stand after every recorded micro-batch."""
+    offsets = all_batches(spark, data_dir)
+    return replay(spark, data_dir, "stream-running-windows", lambda log, root: run_running_window_alerts(spark, log, root, offsets), arrivals=None)
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,47 +22,19 @@ from tickwatch.operators.sequence import change_percent, is_move, time_bucket, w
 from tickwatch.plans.batches import batch_observation_alerts
 from tickwatch.plans.common import OFFSET_LOG, TICK_LOG, load_timed_ticks
 from tickwatch.plans.feed import report_fields, topics
-from tickwatch.plans.jobs import BATCH_TOPIC, POINT_TOPIC, RUNNING_WINDOW_TOPIC, TICK_TOPIC, WINDOW_TOPIC, publish_new
+from tickwatch.plans.jobs import BATCH_TOPIC, POINT_TOPIC, TICK_TOPIC, WINDOW_TOPIC, publish_new
 from tickwatch.plans.replay import replay
 from tickwatch.plans.requests import validated_tick_requests
+from tickwatch.plans.streams import DELAY_SECONDS, run_running_windows
 from tickwatch.session import use_utc, work_folder
 from tickwatch.sources.recorded import read_recorded_batches, records_between
 from tickwatch.sources.state import KeyedTable
 from tickwatch.sources.storage import file_names, read_parts, stored
 from tickwatch.sources.tables import read_stream_table, read_table
-from tickwatch.streaming.jobs import Delivered, run_foreach_batch, run_until_idle
+from tickwatch.streaming.jobs import MicroBatch, run_foreach_batch, run_until_idle
 
-DELAY_SECONDS = 2
 CATCH_UP_STEPS = 6
 CLOCKS = {"arrival": "sent_at", "payload": "event_time"}
-OPEN_WINDOW = ["symbol", "window_start", "window_end"]
-
-
-class MicroBatch:
-    """The folders of one micro-batch of a service below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, number: int):
-        self.spark, self.root, self.number = spark, root, number
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}/batch={self.number}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def with_earlier(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` and those that the micro-batch before this one left under ``name``."""
-        if not self.number:
-            return rows
-        return rows.unionByName(self.spark.read.parquet(f"{self.root}/{name}/batch={self.number - 1}"))
-
-    def ticks(self, log: DataFrame, time_column: str = "event_time") -> DataFrame:
-        """Decode the records once, quarantine the bad ones and return the ticks."""
-        decoded = T.decode_log(log)
-        untimed = F.when(F.col(time_column).isNull(), F.lit("bad_timestamp"))
-        decoded = decoded.withColumn("reason", F.coalesce("reason", untimed))
-        decoded = self.write("decoded", decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))))
-        self.write("quarantine", decoded.where("reason is not null").select(*T.RECORD_ID, "sent_at", "reason", "payload"))
-        return decoded.where("reason is null").select(*T.TICK_COLUMNS)
 
 
 def run_batch_alerts(
@@ -145,50 +117,6 @@ def stopped_job_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return now.join(remembered, "symbol", "left").select("symbol", "baseline_price", "baseline_batch_id", "latest_price", "unread_ticks")
 
 
-def run_running_windows(
-    spark: SparkSession, log: DataFrame, offsets: DataFrame, root: str, duration: str = DEFAULT_WINDOW, threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
-    """Compare each update of a symbol's window averages with the update before it, whatever its window.
-
-    A recorded batch updates every window that its ticks fall into and that the
-    watermark hasn't closed. State: sums of the open windows, each symbol's last
-    update and the greatest tick time.
-    """
-    delivered = Delivered(spark, f"{root}/delivered")
-    delay = F.make_dt_interval(secs=F.lit(float(DELAY_SECONDS)))
-
-    def detect(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(spark, root, number)
-        ticks = B.assign_batches(batch.ticks(delivered.unseen(rows, number)), offsets)
-        ticks = batch.write("batched", ticks.select("symbol", "price", "event_time", "batch_id"))
-        times = batch.with_earlier("latest", ticks.groupBy("batch_id").agg(F.max("event_time").alias("event_time")))
-        latest = batch.write("latest", times.agg(F.max("batch_id").alias("batch_id"), F.max("event_time").alias("event_time")))
-        marks = B.batch_watermarks(times, DELAY_SECONDS)
-        open_still = F.col("watermark").isNull() | (F.window("event_time", duration).end > F.col("watermark"))
-        in_time = ticks.join(marks, "batch_id").where(open_still)
-
-        sums = W.window_sums(in_time, duration, extra=["batch_id"]).withColumn("is_new", F.lit(True))
-        sums = batch.write("sums", batch.with_earlier("open", sums))
-        total = F.when(F.count("sum_price") == F.count(F.lit(1)), F.try_sum("sum_price"))
-        held = sums.groupBy(*OPEN_WINDOW).agg(
-            F.max("batch_id").alias("batch_id"), total.cast(sums.schema["sum_price"].dataType).alias("sum_price"),
-            F.sum("float_sum").alias("float_sum"), F.sum("data_points").alias("data_points"), F.lit(False).alias("is_new"),
-        )
-        end = latest.select((F.col("event_time") - delay).alias("closed_to"))
-        batch.write("open", held.join(F.broadcast(end), F.col("window_end") > F.col("closed_to")).select(*sums.columns))
-
-        updates = W.running_averages(sums, "is_new").where("is_new").drop("is_new")
-        updates = batch.write("updates", batch.with_earlier("last", updates))
-        newest = F.max_by(F.struct(*updates.columns), F.struct("batch_id", "window_start")).alias("last")
-        batch.write("last", updates.groupBy("symbol").agg(newest).select("last.*"))
-        found = W.running_window_alerts(updates, threshold, by_arrival=True)
-        batch.write("alerts", found.withColumns({"topic": F.lit(RUNNING_WINDOW_TOPIC), "value": window_alert_json(found, "full")}))
-        delivered.add(rows, number)
-
-    run_foreach_batch(log, detect, f"{root}/checkpoint", "running_window_service")
-    return spark.read.parquet(f"{root}/alerts")
-
-
 def live_running_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running-window detector as a service: late ticks still update open windows, and alerts leave as JSON."""
     use_utc(spark)
