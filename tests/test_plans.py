@@ -34,3 +34,8 @@ def test_detector_plans(spark, sf001, job):
     for columns in scans:
         names = {c.split("#")[0] for c in columns.split(",")}
         assert not names & {"key", "timestampType"}, names
+
+
+def test_copies_are_compared_without_payload(spark, sf001):
+    aggregates = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan_text(PT.decode_ticks(spark, sf001)))
+    assert aggregates and not any("payload" in keys for keys in aggregates)
