@@ -16,21 +16,18 @@ def alert_runs(changes: DataFrame, min_length: int = 2, bucket_seconds: int = 36
     A run starts at an alerting tick whose previous tick did not alert. The
     run of an alerting tick is the latest start at or before it, which is a
     running maximum of the start position; runs are then ordinary groups.
+    Only alerting ticks, which are few, are numbered and grouped.
     """
     bucket = time_bucket(F.col("event_time"), bucket_seconds)
     slim = changes.select("symbol", "partition", "offset", "event_time", "is_alert")
     p = with_previous(slim, ["symbol"], ORDER, ["is_alert"], bucket)
-    starts = p.withColumn(
+    starts = p.where("is_alert").withColumn(
         "_start",
-        F.when(
-            F.col("is_alert") & ~F.coalesce(F.col("previous_is_alert"), F.lit(False)),
-            F.struct("event_time", "partition", "offset"),
-        ),
+        F.when(~F.coalesce(F.col("previous_is_alert"), F.lit(False)), F.struct("event_time", "partition", "offset")),
     )
     runs = running_max(starts, ["symbol"], ORDER, "_start", bucket, "_run")
     return (
-        runs.where("is_alert")
-        .groupBy("symbol", "_run")
+        runs.groupBy("symbol", "_run")
         .agg(
             F.count(F.lit(1)).alias("run_length"),
             F.min("event_time").alias("start_time"),
