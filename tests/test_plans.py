@@ -41,7 +41,7 @@ def test_copies_are_compared_without_payload(spark, sf001):
     assert aggregates and not any("payload" in keys for keys in aggregates)
 
 
-@pytest.mark.parametrize("job", [PT.consecutive_alert_runs], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [PT.consecutive_alert_runs, PT.pump_and_dump_patterns], ids=lambda j: j.__name__)
 def test_comparisons_read_decoded_ticks(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "FileScan parquet" in text and "tick_messages" not in text and "variant" not in text
