@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tickwatch.plans import batches as PB
+from tickwatch.plans import compare as PC
 from tickwatch.plans import ticks as PT
 from tickwatch.plans import windows as PW
 
@@ -45,3 +46,9 @@ def test_copies_are_compared_without_payload(spark, sf001):
 def test_comparisons_read_decoded_ticks(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "FileScan parquet" in text and "tick_messages" not in text and "variant" not in text
+
+
+def test_detectors_share_distinct_ticks(spark, sf001):
+    """The stored ticks have no copies, so no detector compares whole ticks again."""
+    aggregates = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan_text(PC.detector_comparison(spark, sf001)))
+    assert aggregates and not any("raw_timestamp" in keys for keys in aggregates)

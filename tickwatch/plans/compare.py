@@ -41,7 +41,7 @@ def detector_comparison(
     """
     ticks = located_ticks(spark, data_dir)
     batched = ticks.where("batch_id is not null")
-    per_tick = tick_alerts(tick_changes(ticks, threshold=threshold))
+    per_tick = tick_alerts(tick_changes(ticks, threshold=threshold, copies=False))
     per_batch = batch_observation_alerts(B.last_per_batch(batched), threshold)
     per_window = W.window_alerts(W.window_averages(ticks, duration), threshold)
     running = W.running_window_alerts(W.running_window_averages(batched, duration), threshold)
@@ -65,7 +65,7 @@ def detector_overlap(
 ) -> DataFrame:
     """For each per-tick alert: did the per-batch and closed-window detectors alert there too?"""
     ticks = located_ticks(spark, data_dir)
-    per_tick = tick_changes(ticks, threshold=threshold).where("is_alert")
+    per_tick = tick_changes(ticks, threshold=threshold, copies=False).where("is_alert")
     per_batch = batch_observation_alerts(B.last_per_batch(ticks.where("batch_id is not null")), threshold).select(
         "symbol", "batch_id", F.lit(True).alias("in_batch_alerts")
     )
