@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.operators.batches import assign_batches
+from tickwatch.operators.batches import PARTITION_KEY, batch_intervals
 from tickwatch.plans.common import OFFSET_LOG, TICK_LOG
 from tickwatch.plans.streams import run_late_ticks, run_point_alerts, run_running_window_alerts
 from tickwatch.session import work_folder
@@ -34,11 +34,16 @@ def replay(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFra
     log with few recorded micro-batches comes in two and others in ARRIVALS.
     """
     root = work_folder(spark, name)
-    log, offsets = read_table(spark, data_dir, TICK_LOG), read_table(spark, data_dir, OFFSET_LOG)
+    log, offsets = read_table(spark, data_dir, TICK_LOG, spread=True), read_table(spark, data_dir, OFFSET_LOG)
     batches = (offsets.agg(F.max("batch_id")).first()[0] or 0) + 1
     arrivals = arrivals or max(2, min(ARRIVALS, batches // BATCHES_EACH))
-    step = F.coalesce(F.floor(F.col("batch_id") * arrivals / batches), F.lit(arrivals - 1)).alias("arrival")
-    assign_batches(log, offsets, how="left" if uncommitted else "inner").select(*log.columns, step).write.partitionBy("arrival").parquet(f"{root}/arriving")
+    # An arrival is one range of offsets in each log partition, so the log is dealt out without a shuffle.
+    step = F.floor(F.col("batch_id") * arrivals / batches).alias("arrival")
+    ranges = batch_intervals(offsets).groupBy(*PARTITION_KEY, step).agg(F.min("start_offset").alias("first"), F.max("end_offset").alias("end"))
+    read = [log[c] == ranges[c] for c in PARTITION_KEY] + [log["offset"] >= ranges["first"], log["offset"] < ranges["end"]]
+    dealt = log.join(F.broadcast(ranges), read, "left" if uncommitted else "inner")
+    arrival = F.coalesce("arrival", F.lit(arrivals - 1)).alias("arrival")
+    dealt.select(*(log[c] for c in log.columns), arrival).write.partitionBy("arrival").parquet(f"{root}/arriving")
     arriving = spark.read.schema(f"{log._jdf.schema().toDDL()}, arrival int").parquet(f"{root}/arriving")
     for k in range(arrivals):
         arriving.where(F.col("arrival") == k).select(*log.columns).write.parquet(f"{root}/source/arrival={k}")
